@@ -203,10 +203,13 @@ class FeatureFit:
         if problems:
             raise ValueError("the table does not match the fitted features: " + "; ".join(problems))
 
-    def transform(self, df: DataFrame, with_target: bool = True) -> DataFrame:
-        """Wide output: key, the target (if present and wanted), then the kept features in order."""
+    def transform(self, df: DataFrame, with_target: bool = True, key: str | None = None) -> DataFrame:
+        """Wide output: key, the target (if present and wanted), then the kept features in order.
+
+        ``key`` names the row key of ``df`` when it differs from the fitted table's.
+        """
         self.check_columns(df)
-        head = [col_of(self.key)]
+        head = [col_of(key or self.key)]
         if with_target and self.target and self.target in df.columns:
             head.append(col_of(self.target).cast("double").alias(self.target))
         return df.select(*head, *self.feature_expressions())
