@@ -12,6 +12,7 @@ threshold goes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,27 @@ from pyspark.sql import functions as F
 from featurewright.functions.columns import col_of, is_missing, is_numeric, is_text, present
 
 
+def exceeds(count: int, rows: int, share: float) -> bool:
+    """``count / rows > share``, decided exactly in integers (a share of exactly 0.2 is not above 0.2)."""
+    f = Fraction(str(share))
+    return count * f.denominator > f.numerator * rows
+
+
 def _candidates(df: DataFrame, passthrough: Sequence[str]) -> list:
     keep = set(passthrough)
     return [f for f in df.schema.fields if f.name not in keep]
 
 
+def missing_counts(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, int]]:
+    """Row count and missing count per column, from one aggregation."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    row = df.agg(F.count(F.lit(1)).alias("_n"),
+                 *[F.sum(is_missing(c, types[c]).cast("long")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    if row["_n"] == 0:
+        raise ValueError("the table has no rows")
+    return row["_n"], {c: row[f"_{i}"] or 0 for i, c in enumerate(cols)}
+
+
 def missing_shares(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, float]]:
     """Row count and missing share per column, from one aggregation."""
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -38,8 +55,8 @@ def missing_shares(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, f
 def sparse_columns(df: DataFrame, max_missing: float = 0.20, passthrough: Sequence[str] = ()) -> list[str]:
     """Columns whose missing share is **more than** ``max_missing``."""
     cols = [f.name for f in _candidates(df, passthrough)]
-    _, shares = missing_shares(df, cols)
-    return [c for c in cols if shares[c] > max_missing]
+    n, missing = missing_counts(df, cols)
+    return [c for c in cols if exceeds(missing[c], n, max_missing)]
 
 
 def drop_sparse_columns(df: DataFrame, max_missing: float = 0.20, passthrough: Sequence[str] = ()) -> DataFrame:

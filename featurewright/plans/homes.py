@@ -20,7 +20,7 @@ from featurewright.operators.quality import (
     duplicate_rows, key_integrity, log_target_summary, schema_check, target_quarantine as quarantine_rows,
     unseen_levels,
 )
-from featurewright.operators.selection import constant_columns, missing_shares, numeric_variances
+from featurewright.operators.selection import constant_columns, exceeds, missing_counts, numeric_variances
 from featurewright.plans.prepare import FeatureFit, FeatureFlow, long_features, profile_numbers, validate_key
 from featurewright.sources.tables import KEY, TARGET, homes, homes_to_price
 from featurewright.workspace import run_folder, write_table
@@ -142,8 +142,8 @@ def drop_sparse_columns(spark: SparkSession, tables_dir: str, max_missing: float
     """Surviving columns and their positions; the key and target always survive."""
     h = homes(spark, tables_dir)
     feats = [f.name for f in _features(h)]
-    _, shares = missing_shares(h, feats)
-    survivors = [c for c in h.columns if c in (KEY, TARGET) or shares[c] <= max_missing]
+    n, missing = missing_counts(h, feats)
+    survivors = [c for c in h.columns if c in (KEY, TARGET) or not exceeds(missing[c], n, max_missing)]
     return spark.createDataFrame([(c, i) for i, c in enumerate(survivors, start=1)], "column_name string, position int")
 
 

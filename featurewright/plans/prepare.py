@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from featurewright.functions.columns import col_of, is_missing, is_numeric, is_text, present, type_name
 from featurewright.operators.columns import drop_columns, drop_missing_target, log_transform
 from featurewright.operators.encode import Indicator, build_indicators
+from featurewright.operators.selection import exceeds
 from featurewright.operators.split import REP, SplitCuts, fit_split
 
 TARGET_FEATURE = "__target"
@@ -257,7 +258,7 @@ def screen(profile: GroupProfile, text_levels: dict[str, int], fields: Sequence[
         raise ValueError("the training split has no rows")
     types = {f.name: f.dataType for f in fields}
     share = {f.name: profile.missing[f.name] / n for f in fields}
-    sparse = [f.name for f in fields if share[f.name] > max_missing]
+    sparse = [f.name for f in fields if exceeds(profile.missing[f.name], n, max_missing)]
     rest = [f for f in fields if f.name not in set(sparse)]
     unsupported = [f.name for f in rest if not (is_numeric(f.dataType) or is_text(f.dataType))]
     high = {f.name: text_levels.get(f.name, 0) for f in rest
@@ -365,7 +366,7 @@ class FeatureFlow:
             p = profiles.get(f"{r}:train", empty)
             if p.rows == 0:
                 raise ValueError(f"the training split of repetition {r} has no rows")
-            screened_text[f"{r}:train"] = [c for c in text_fields if p.missing[c] / p.rows <= self.max_missing]
+            screened_text[f"{r}:train"] = [c for c in text_fields if not exceeds(p.missing[c], p.rows, self.max_missing)]
         lv = profile_levels(frame, group, screened_text, self.below)
         taken = [self.key, self.target]
         fits: dict[int, FeatureFit] = {}
