@@ -6,12 +6,14 @@ The permutation is the order of ``(md5('<seed>:<rep>:<key>'), key)``. The holdou
 rows are partitioned. ``randomSplit`` is neither exact nor stable across partitionings, and a
 global ``row_number()`` would move every row into one task.
 
-Instead the cut is located by counting: rows are counted per 4-hex-digit prefix of the hash
-(at most 65,536 small counts reach the driver), the bucket holding the cut is found from the
-running totals, and the search narrows into that bucket with the next 4 digits until it holds at
-most ``exact_rows`` rows. Only that bucket is ordered, in one window task per cut. Labelling is
-then a comparison with the cut value: a narrow projection with no shuffle. For ``n`` rows the
-whole search costs about ``1 + log_65536(n / exact_rows)`` scans of the key column alone.
+Instead the cut is located by counting. A repetition with at most ``exact_rows`` rows is ordered
+directly. A larger one is narrowed: rows are counted per hash prefix, with just enough hex digits
+(at most 4, so at most 65,536 small counts per repetition reach the driver) to bring the expected
+bucket under ``exact_rows``; the bucket holding the cut is found from the running totals, and the
+search goes on inside that bucket with the next digits. Only the final bucket is ordered, in one
+window task per cut. Labelling is then a comparison with the cut value: a narrow projection with
+no shuffle. For ``n`` rows the search costs about ``log_65536(n / exact_rows)`` scans of the key
+column alone, rounded up; none when ``n <= exact_rows``.
 """
 
 from __future__ import annotations
@@ -103,26 +105,28 @@ def _sizes(n: int, train_size: float | None, test_size: float | None) -> tuple[i
     return n_test, n_train
 
 
-def _find_cuts(keyed: DataFrame, key: str, wanted: dict[tuple[int, int], int],
+def _find_cuts(keyed: DataFrame, key: str, n: int, wanted: dict[tuple[int, int], int],
                exact_rows: int) -> dict[tuple[int, int], tuple[str, object]]:
-    """Locate the row of each given 1-based rank, per repetition.
+    """Locate the row of each given 1-based rank, per repetition of ``n`` rows.
 
     ``keyed`` holds ``key``, ``rep`` and the order hash. ``wanted`` maps (rep, tag) to a rank.
     """
     # Each search: [rep, prefix, rank within prefix, rows under prefix]
-    searches = {t: [t[0], "", rank, None] for t, rank in wanted.items()}
-    depth = 0
+    searches = {t: [t[0], "", rank, n] for t, rank in wanted.items()}
+    plen = 0
     while True:
-        active = {t: s for t, s in searches.items() if s[3] is None or s[3] > exact_rows}
-        if not active or depth * DIGITS >= 32:
+        active = {t: s for t, s in searches.items() if s[3] > exact_rows}
+        if not active or plen >= 32:
             break
-        plen = depth * DIGITS
+        # Enough digits to bring the largest bucket's expected size under exact_rows.
+        biggest = max(s[3] for s in active.values())
+        step = min(DIGITS, 32 - plen, max(1, math.ceil(math.log(biggest / exact_rows, 16))))
         cond = None
         for rep, prefix in {(s[0], s[1]) for s in active.values()}:
             c = (F.col(REP) == rep) & (F.substring(F.col(HASH), 1, plen) == prefix) if plen else (F.col(REP) == rep)
             cond = c if cond is None else cond | c
         counts = (keyed.where(cond)
-                  .groupBy(F.col(REP), F.substring(F.col(HASH), 1, plen + DIGITS).alias("bucket"))
+                  .groupBy(F.col(REP), F.substring(F.col(HASH), 1, plen + step).alias("bucket"))
                   .agg(F.count(F.lit(1)).alias("rows"))
                   .collect())
         per_prefix: dict[tuple[int, str], list[tuple[str, int]]] = {}
@@ -138,7 +142,7 @@ def _find_cuts(keyed: DataFrame, key: str, wanted: dict[tuple[int, int], int],
                 before += rows
             else:
                 raise ValueError(f"rank {s[2]} is beyond the rows of repetition {s[0]}")
-        depth += 1
+        plen += step
     # Order only the rows of each chosen bucket and read the wanted ranks.
     # Chosen buckets of one repetition are equal or disjoint (equal buckets hold equal counts, so
     # narrowing stops for both or neither), so each row belongs to at most one group.
@@ -167,8 +171,9 @@ def fit_split(df: DataFrame, key: str, train_size: float | None = 0.9, test_size
               seed: int = 2019, reps: Sequence[int] = (0,), exact_rows: int = 500_000) -> SplitCuts:
     """Find the cuts of a seeded split of ``df`` (already filtered to labelled rows).
 
-    ``key`` must be unique and not null. Runs one small counting job, plus one per extra level
-    of narrowing, plus one job that orders the rows of the chosen buckets.
+    ``key`` must be unique and not null. Runs one count, one small counting job per level of
+    narrowing (none for at most ``exact_rows`` rows), and one job that orders the rows of the
+    chosen buckets.
     """
     reps = [int(r) for r in reps]
     rep_col = F.explode(F.array(*[F.lit(r) for r in reps])).alias(REP)
@@ -182,7 +187,7 @@ def fit_split(df: DataFrame, key: str, train_size: float | None = 0.9, test_size
             wanted[(r, 0)] = n_test
         if n_test + n_train < n and n_train > 0:
             wanted[(r, 1)] = n_test + n_train
-    cuts = _find_cuts(keyed, key, wanted, exact_rows) if wanted else {}
+    cuts = _find_cuts(keyed, key, n, wanted, exact_rows) if wanted else {}
     return SplitCuts(
         key=key, seed=seed, n=n, n_test=n_test, n_train=n_train,
         test_cut={r: cuts.get((r, 0)) for r in reps},

@@ -255,7 +255,8 @@ def split_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     lab = _labelled(spark, tables_dir, flow)
     cuts = flow.split(lab)
     fields = [f for f in _features(lab) if is_numeric(f.dataType)]
-    prof = profile_numbers(lab, cuts.label(), fields)
+    label = cuts.label()
+    prof = profile_numbers(lab, {"train": label == F.lit("train"), "test": label == F.lit("test")}, fields)
     tr, te = prof.get("train"), prof.get("test")
     rows = []
     for f in fields:

@@ -15,10 +15,12 @@ Order of work, on the training rows of each split repetition:
    above ``variance_threshold``.
 
 Cost: the split needs two small jobs; the fit needs **two** aggregation jobs however many
-columns and repetitions there are. Job A computes the row count, every feature's missing count
-and each numeric feature's count, mean, variance, minimum and maximum. Job B counts rows per
-(repetition, text column, value) and returns the levels of the short columns plus the number of
-levels of the long ones. Everything else follows without touching the data again:
+columns and repetitions there are, and neither multiplies the rows by the repetitions. Job A
+groups rows by which repetitions' training sides they fall in and computes the row count, every
+feature's missing count and each numeric feature's count, sum and variance; the groups of each
+repetition are then merged exactly as Spark merges partial aggregates. Job B counts rows per
+(text column, value), with one conditional count per repetition, and returns the levels of the
+short columns plus the number of levels of the long ones. Everything else follows without touching the data again:
 
 * the variance of a mean-filled column is ``var_pop(present) * present / rows``;
 * the variance of an indicator with ``k`` ones among ``n`` rows is ``k (n - k) / n**2``, and the
@@ -41,7 +43,7 @@ from featurewright.functions.columns import col_of, is_missing, is_numeric, is_t
 from featurewright.operators.columns import drop_columns, drop_missing_target, log_transform
 from featurewright.operators.encode import Indicator, build_indicators
 from featurewright.operators.selection import exceeds
-from featurewright.operators.split import REP, SplitCuts, fit_split
+from featurewright.operators.split import SplitCuts, fit_split
 
 TARGET_FEATURE = "__target"
 
@@ -70,71 +72,115 @@ class GroupProfile:
     n_levels: dict[str, int] = field(default_factory=dict)
 
 
-def profile_numbers(frame: DataFrame, group: Column, fields: Sequence[T.StructField]) -> dict[object, GroupProfile]:
-    """Job A: per group, the row count, missing counts and numeric moments, in one pass."""
+def _merge_moments(parts: list[tuple[int, float, float]]) -> tuple[int, float | None, float | None]:
+    """Combine (count, sum, population variance) of disjoint row groups, as Spark merges the
+    partial buffers of ``var_pop``; returns (count, mean, population variance)."""
+    parts = [p for p in parts if p[0]]
+    if not parts:
+        return 0, None, None
+    if len(parts) == 1:
+        c, total, var = parts[0]
+        return c, total / c, var
+    n, mean, m2 = 0, 0.0, 0.0
+    total = 0.0
+    for c, part_sum, var in parts:
+        part_mean = part_sum / c
+        merged = n + c
+        delta = part_mean - mean
+        delta_n = delta / merged
+        mean += delta_n * c
+        m2 += var * c + delta * delta_n * n * c
+        n = merged
+        total += part_sum
+    return n, total / n, m2 / n
+
+
+def profile_numbers(frame: DataFrame, groups: dict[object, Column],
+                    fields: Sequence[T.StructField]) -> dict[object, GroupProfile]:
+    """Job A: per group, the row count, missing counts and numeric moments, in one pass.
+
+    ``groups`` maps a tag to the condition of its rows; groups may overlap. Rows are aggregated
+    once per combination of the conditions (at most ``2 ** len(groups)`` combinations, usually
+    far fewer), and each group merges the combinations it covers, so overlapping groups such as
+    the training sides of several split repetitions cost one pass over the rows, not one each.
+    """
+    tags = list(groups)
+    flags = [F.coalesce(cond, F.lit(False)).alias(f"_t{i}") for i, cond in enumerate(groups.values())]
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.sum(is_missing(f.name, f.dataType).cast("long")).alias(f"_m{i}"))
         if is_numeric(f.dataType):
             x = present(f.name, f.dataType).cast("double")
-            aggs += [F.count(x).alias(f"_c{i}"), F.avg(x).alias(f"_a{i}"),
+            aggs += [F.count(x).alias(f"_c{i}"), F.sum(x).alias(f"_s{i}"),
                      F.when(F.max(x) == F.min(x), F.lit(0.0)).otherwise(F.var_pop(x)).alias(f"_v{i}")]
+    any_group = None
+    for cond in groups.values():
+        any_group = cond if any_group is None else any_group | cond
+    rows = frame.where(any_group).groupBy(*flags).agg(*aggs).collect()
     out: dict[object, GroupProfile] = {}
-    for row in frame.groupBy(group.alias("_g")).agg(*aggs).collect():
-        p = GroupProfile(rows=row["_rows"])
+    for t, tag in enumerate(tags):
+        mine = sorted((r for r in rows if r[f"_t{t}"]), key=lambda r: tuple(r[f"_t{i}"] for i in range(len(tags))))
+        p = GroupProfile(rows=sum(r["_rows"] for r in mine))
+        if not mine:
+            continue
         for i, f in enumerate(fields):
-            p.missing[f.name] = row[f"_m{i}"] or 0
+            p.missing[f.name] = sum(r[f"_m{i}"] or 0 for r in mine)
             if is_numeric(f.dataType):
-                p.present[f.name] = row[f"_c{i}"]
-                p.mean[f.name] = row[f"_a{i}"]
-                p.var_present[f.name] = row[f"_v{i}"]
-        out[row["_g"]] = p
+                c, mean, var = _merge_moments([(r[f"_c{i}"], r[f"_s{i}"], r[f"_v{i}"]) for r in mine])
+                p.present[f.name], p.mean[f.name], p.var_present[f.name] = c, mean, var
+        out[tag] = p
     return out
 
 
-def profile_levels(frame: DataFrame, group: Column, by_group: dict[object, Sequence[str]],
+def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dict[object, Sequence[str]],
                    detail_below: int | None, max_detail: int = 10_000) -> dict[object, tuple[dict, dict]]:
     """Job B: per group and text column, the number of present levels, and the level counts
     of columns with fewer than ``detail_below`` levels (all columns if it is None).
 
-    The census is one partial aggregation per (group, column, value). Its per-column summary is
-    bounded by groups times columns, which is what the level detail is joined against.
+    ``groups`` maps a tag to the condition of its rows and ``by_group`` a tag to the columns
+    wanted for it. The census is one partial aggregation per (column, value) with one
+    conditional count per group, so overlapping groups share a single pass. The per-column
+    summary is bounded by the number of columns, which is what the level detail is joined
+    against; only that summary and the detail of short columns reach the driver.
     """
     all_cols = sorted({c for cols in by_group.values() for c in cols})
+    out: dict[object, tuple[dict, dict]] = {g: ({}, {}) for g in by_group}
     if not all_cols:
-        return {g: ({}, {}) for g in by_group}
+        return out
+    tags = [g for g in by_group if by_group[g]]
     pairs = [F.struct(F.lit(c).alias("column_name"), col_of(c).cast("string").alias("level")) for c in all_cols]
-    wanted = None
-    for g, cols in by_group.items():
-        if cols:
-            c = (F.col("_g") == F.lit(g)) & F.col("column_name").isin(list(cols))
-            wanted = c if wanted is None else wanted | c
-    census = (frame.select(group.alias("_g"), F.inline(F.array(*pairs)))
-              .where(F.col("level").isNotNull() & wanted)
-              .groupBy("_g", "column_name", "level").agg(F.count(F.lit(1)).alias("rows")))
-    per_col = census.groupBy("_g", "column_name").agg(F.count(F.lit(1)).alias("n_levels"))
+    flags = [F.coalesce(groups[g], F.lit(False)).alias(f"_t{i}") for i, g in enumerate(tags)]
+    counts = [F.count_if(F.col(f"_t{i}") & F.col("column_name").isin(list(by_group[g]))).alias(f"_n{i}")
+              for i, g in enumerate(tags)]
+    census = (frame.select(*flags, F.inline(F.array(*pairs)))
+              .where(F.col("level").isNotNull())
+              .groupBy("column_name", "level").agg(*counts))
+    per_col = census.groupBy("column_name").agg(
+        *[F.count_if(F.col(f"_n{i}") > 0).alias(f"_l{i}") for i in range(len(tags))])
     if detail_below is None:
-        small = per_col
+        small = [(F.col(f"_l{i}") <= max_detail) for i in range(len(tags))]
     else:
-        small = per_col.where(F.col("n_levels") < detail_below)
-    # ``small`` holds at most one row per group and text column: a proven bound for broadcast.
-    small = small.where(F.col("n_levels") <= max_detail)
-    detail = census.join(F.broadcast(small.select("_g", "column_name")), ["_g", "column_name"])
-    result = per_col.select("_g", "column_name", F.lit(None).cast("string").alias("level"),
-                            F.col("n_levels").alias("rows"), F.lit(True).alias("summary"))
-    result = result.unionByName(detail.select("_g", "column_name", "level", "rows", F.lit(False).alias("summary")))
-    out: dict[object, tuple[dict, dict]] = {g: ({}, {}) for g in by_group}
-    rows = result.collect()
+        small = [(F.col(f"_l{i}") < detail_below) & (F.col(f"_l{i}") <= max_detail) for i in range(len(tags))]
+    wanted = None
+    for i in range(len(tags)):
+        c = (F.col(f"_n{i}") > 0) & small[i]
+        wanted = c if wanted is None else wanted | c
+    # ``per_col`` holds one row per text column: a proven bound for broadcast.
+    detail = census.join(F.broadcast(per_col), "column_name").where(wanted)
+    summary = per_col.collect()
     if detail_below is None:
-        big = [r["column_name"] for r in rows if r["summary"] and r["rows"] > max_detail]
+        big = [r["column_name"] for r in summary for i in range(len(tags)) if r[f"_l{i}"] > max_detail]
         if big:
             raise ValueError(f"too many levels to encode in: {', '.join(sorted(set(big)))}")
-    for row in rows:
-        counts, levels = out.setdefault(row["_g"], ({}, {}))
-        if row["summary"]:
-            counts[row["column_name"]] = row["rows"]
-        else:
-            levels.setdefault(row["column_name"], {})[row["level"]] = row["rows"]
+    for i, g in enumerate(tags):
+        wanted_cols = set(by_group[g])
+        out[g][0].update({r["column_name"]: r[f"_l{i}"] for r in summary if r["column_name"] in wanted_cols})
+    for row in detail.select("column_name", "level", *[f"_n{i}" for i in range(len(tags))],
+                             *[f"_l{i}" for i in range(len(tags))]).collect():
+        for i, g in enumerate(tags):
+            n_levels = row[f"_l{i}"]
+            if row[f"_n{i}"] > 0 and n_levels <= max_detail and (detail_below is None or n_levels < detail_below):
+                out[g][1].setdefault(row["column_name"], {})[row["level"]] = row[f"_n{i}"]
     return out
 
 
@@ -338,14 +384,9 @@ class FeatureFlow:
     def split(self, labelled: DataFrame, reps: Sequence[int] = (0,)) -> SplitCuts:
         return fit_split(labelled, self.key, self.train_size, self.test_size, self.seed, reps)
 
-    def _with_sides(self, labelled: DataFrame, cuts: SplitCuts) -> tuple[DataFrame, Column]:
-        reps = cuts.reps
-        if len(reps) == 1:
-            frame = labelled.withColumn("_split", cuts.label())
-            return frame, F.concat(F.lit(f"{reps[0]}:"), F.col("_split"))
-        frame = labelled.withColumn(REP, F.explode(F.array(*[F.lit(r) for r in reps])))
-        frame = frame.withColumn("_split", cuts.label(F.col(REP)))
-        return frame, F.concat(F.col(REP).cast("string"), F.lit(":"), F.col("_split"))
+    def _side_groups(self, cuts: SplitCuts, sides: Sequence[str]) -> dict[str, Column]:
+        """``'<rep>:<side>'`` mapped to the condition of its rows, for every repetition."""
+        return {f"{r}:{side}": cuts.label_for(r) == F.lit(side) for r in cuts.reps for side in sides}
 
     def fit(self, labelled: DataFrame, cuts: SplitCuts, refit_side: str | None = None) -> dict[int, FeatureFit]:
         """Fit every repetition of ``cuts`` on its training rows, in two jobs for all of them.
@@ -355,10 +396,9 @@ class FeatureFlow:
         what the original flow did to its holdout.
         """
         fields = self.feature_fields(labelled)
-        frame, group = self._with_sides(labelled, cuts)
         sides = ["train"] + ([refit_side] if refit_side else [])
-        frame = frame.where(F.col("_split").isin(sides))
-        profiles = profile_numbers(frame, group, fields)
+        groups = self._side_groups(cuts, sides)
+        profiles = profile_numbers(labelled, groups, fields)
         text_fields = [f.name for f in fields if is_text(f.dataType)]
         empty = GroupProfile()
         screened_text: dict[object, list[str]] = {}
@@ -367,7 +407,7 @@ class FeatureFlow:
             if p.rows == 0:
                 raise ValueError(f"the training split of repetition {r} has no rows")
             screened_text[f"{r}:train"] = [c for c in text_fields if not exceeds(p.missing[c], p.rows, self.max_missing)]
-        lv = profile_levels(frame, group, screened_text, self.below)
+        lv = profile_levels(labelled, groups, screened_text, self.below)
         taken = [self.key, self.target]
         fits: dict[int, FeatureFit] = {}
         for r in cuts.reps:
@@ -377,14 +417,15 @@ class FeatureFlow:
             if refit_side is None:
                 fits[r] = fit_values(sc, profiles[tg], levels, self.key, self.target, self.variance_threshold, taken)
             else:
-                fits[r] = self._refit(frame, group, sc, profiles.get(f"{r}:{refit_side}", empty), f"{r}:{refit_side}", taken)
+                tag = f"{r}:{refit_side}"
+                fits[r] = self._refit(labelled, groups, sc, profiles.get(tag, empty), tag, taken)
         return fits
 
-    def _refit(self, frame: DataFrame, group: Column, sc: Screening, profile: GroupProfile, tag: str,
-               taken: Sequence[str]) -> FeatureFit:
+    def _refit(self, frame: DataFrame, groups: dict[str, Column], sc: Screening, profile: GroupProfile,
+               tag: str, taken: Sequence[str]) -> FeatureFit:
         if profile.rows == 0:
             raise ValueError(f"the {tag.split(':')[1]} split has no rows")
-        _, levels = profile_levels(frame, group, {tag: sc.text}, None).get(tag, ({}, {}))
+        _, levels = profile_levels(frame, {tag: groups[tag]}, {tag: sc.text}, None).get(tag, ({}, {}))
         return fit_values(sc, profile, levels, self.key, self.target, self.variance_threshold, taken)
 
     def side(self, labelled: DataFrame, cuts: SplitCuts, side: str, rep: int | None = None) -> DataFrame:

@@ -89,3 +89,23 @@ def test_repetitions_fit_together_like_one_by_one(spark, tables):
     alone = flow.fit(lab, flow.split(lab, [3]))
     assert together[3].kept == alone[3].kept
     assert together[3].numeric_fill == alone[3].numeric_fill
+
+
+def test_repetitions_fitted_together_match_each_alone(spark, tables):
+    """One pass over all repetitions merges per-repetition groups; each must equal its own fit."""
+    from featurewright.sources.tables import homes
+
+    flow = FeatureFlow()
+    lab = flow.labelled(homes(spark, tables))
+    together = flow.fit(lab, flow.split(lab, [0, 1, 2]))
+    for r in (0, 1, 2):
+        alone = flow.fit(lab, flow.split(lab, [r]))[r]
+        both = together[r]
+        assert both.rows == alone.rows
+        assert both.kept == alone.kept
+        assert both.levels == alone.levels
+        assert both.text_fill == alone.text_fill
+        for name, value in alone.numeric_fill.items():
+            assert math.isclose(both.numeric_fill[name], value, rel_tol=1e-12)
+        for name, value in alone.variances.items():
+            assert math.isclose(both.variances[name], value, rel_tol=1e-9, abs_tol=1e-12)
