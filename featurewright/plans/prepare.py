@@ -167,7 +167,14 @@ def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dic
         wanted = c if wanted is None else wanted | c
     # ``per_col`` holds one row per text column: a proven bound for broadcast.
     detail = census.join(F.broadcast(per_col), "column_name").where(wanted)
-    summary = per_col.collect()
+    n_cols = [f"_n{i}" for i in range(len(tags))]
+    l_cols = [f"_l{i}" for i in range(len(tags))]
+    # One job: the summary and the detail share the census shuffle.
+    result = (per_col.select("column_name", F.lit(None).cast("string").alias("level"),
+                             *[F.lit(0).cast("long").alias(c) for c in n_cols], *l_cols, F.lit(True).alias("_summary"))
+              .unionByName(detail.select("column_name", "level", *n_cols, *l_cols, F.lit(False).alias("_summary"))))
+    rows = result.collect()
+    summary = [r for r in rows if r["_summary"]]
     if detail_below is None:
         big = [r["column_name"] for r in summary for i in range(len(tags)) if r[f"_l{i}"] > max_detail]
         if big:
@@ -175,8 +182,9 @@ def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dic
     for i, g in enumerate(tags):
         wanted_cols = set(by_group[g])
         out[g][0].update({r["column_name"]: r[f"_l{i}"] for r in summary if r["column_name"] in wanted_cols})
-    for row in detail.select("column_name", "level", *[f"_n{i}" for i in range(len(tags))],
-                             *[f"_l{i}" for i in range(len(tags))]).collect():
+    for row in rows:
+        if row["_summary"]:
+            continue
         for i, g in enumerate(tags):
             n_levels = row[f"_l{i}"]
             if row[f"_n{i}"] > 0 and n_levels <= max_detail and (detail_below is None or n_levels < detail_below):
