@@ -19,7 +19,8 @@ batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,28 @@ from featurewright.streaming.snapshots import SnapshotTable
 EVENT_COLUMNS = ["listing_id", "event_id", "action", "event_time", "received_at"]
 WITHDRAWN = "withdrawn"
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries on the RocksDB state store unless the session names a provider itself.
+
+    The deduplication state holds one key per event id for as long as the feed runs, which
+    outgrows executor memory in the default in-memory store; RocksDB keeps it on local disk and
+    snapshots it to the checkpoint. A query restarted from a checkpoint keeps the provider
+    recorded there.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_PROVIDER)
+
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,11 +71,12 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, sink: Callable[[Data
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True)
-    if sink is not None:
-        query = writer.foreachBatch(sink).start()
-    else:
-        query = writer.format("parquet").option("path", path).start()
-    query.awaitTermination()
+    with disk_backed_state(stream.sparkSession):
+        if sink is not None:
+            query = writer.foreachBatch(sink).start()
+        else:
+            query = writer.format("parquet").option("path", path).start()
+        query.awaitTermination()
 
 
 def utc_date(name: str, dtype: T.DataType) -> Column:
