@@ -136,3 +136,29 @@ def drop_constant_columns(df: DataFrame, passthrough: Sequence[str] = ()) -> Dat
     if not any(kept.values()):
         raise ValueError("no feature holds two different values")
     return df.select(*[col_of(c) for c in df.columns if kept.get(c, True)])
+
+
+def correlated_pairs(df: DataFrame, cols: Sequence[str], threshold: float = 0.9) -> DataFrame:
+    """``(feature_a, feature_b, correlation, flagged)`` for every pair of ``cols``, a before b.
+
+    Pearson correlation over all rows, which must have no missing values (prepared features).
+    MLlib's ``Correlation`` computes the matrix as one tree aggregation of per-partition sums of
+    products, so only the ``len(cols) ** 2`` matrix reaches the driver. ``flagged`` marks pairs
+    whose absolute correlation is at least ``threshold``: near-duplicate features.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    names = list(cols)
+    spark = df.sparkSession
+    schema = "feature_a string, feature_b string, correlation double, flagged boolean"
+    if len(names) < 2:
+        return spark.createDataFrame([], schema)
+    vectors = VectorAssembler(inputCols=names, outputCol="_v", handleInvalid="error").transform(df.select(*names))
+    matrix = Correlation.corr(vectors, "_v").first()[0].toArray()
+    rows = []
+    for i in range(len(names)):
+        for j in range(i + 1, len(names)):
+            r = float(matrix[i][j])
+            rows.append((names[i], names[j], r, abs(r) >= threshold))
+    return spark.createDataFrame(rows, schema)

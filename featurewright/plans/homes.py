@@ -20,7 +20,9 @@ from featurewright.operators.quality import (
     duplicate_rows, key_integrity, log_target_summary, schema_check, target_quarantine as quarantine_rows,
     unseen_levels,
 )
-from featurewright.operators.selection import constant_columns, exceeds, missing_counts, numeric_variances
+from featurewright.operators.selection import (
+    constant_columns, correlated_pairs, exceeds, missing_counts, numeric_variances,
+)
 from featurewright.plans.prepare import FeatureFit, FeatureFlow, long_features, profile_numbers, validate_key
 from featurewright.sources.tables import KEY, TARGET, homes, homes_to_price
 from featurewright.workspace import run_folder, write_table
@@ -330,6 +332,15 @@ def prepare_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long_features(wide, flow.key, None, fit.kept)
 
 
+def feature_correlation_screen(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Pairwise correlation of the prepared training features (imputed, encoded, filtered),
+    flagging near-duplicate pairs that a model would split its weight between."""
+    flow, lab, cuts, fit = fit_homes(spark, tables_dir)
+    out = run_folder(spark, "feature_correlation_screen")
+    train = write_table(fit.transform(flow.side(lab, cuts, "train")), f"{out}/train")
+    return write_table(correlated_pairs(train, fit.kept, threshold), f"{out}/pairs")
+
+
 def rep_feature_counts(spark: SparkSession, tables_dir: str, reps: int = 5) -> DataFrame:
     """Per repetition: split sizes and the feature counts around the variance filter.
 
