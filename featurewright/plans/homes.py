@@ -7,7 +7,7 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,6 +269,40 @@ def split_drift_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        "train_missing double, test_missing double")
 
 
+def split_target_balance(spark: SparkSession, tables_dir: str, reps: int = 5, bins: int = 10,
+                         accuracy: int = 10000) -> DataFrame:
+    """Per repetition and side, the rows and share of rows in each quantile bin of the logged
+    target, so a split that over-samples cheap or dear homes shows up at once.
+
+    Bin edges are approximate quantiles (relative error ``1 / accuracy``) of the finite logged
+    target over all labelled rows; equal edges merge. Bin ``i`` holds ``edge[i-1] < y <= edge[i]``,
+    the first bin everything up to the first edge (zero prices included), the last everything
+    above the last edge. Rows are counted per (repetition, side, bin) with partial aggregation,
+    so the output has at most ``reps * 2 * bins`` rows whatever the table size.
+    """
+    flow = FeatureFlow()
+    lab = _labelled(spark, tables_dir, flow)
+    cuts = flow.split(lab, list(range(reps)))
+    y = col_of(flow.target)
+    finite = lab.where(y != F.lit(float("-inf")))
+    edges = sorted(set(finite.stat.approxQuantile(flow.target, [i / bins for i in range(1, bins)], 1.0 / accuracy)))
+    bin_no = F.lit(len(edges))
+    for i in reversed(range(len(edges))):
+        bin_no = F.when(y <= F.lit(edges[i]), F.lit(i)).otherwise(bin_no)
+    sides = F.inline(F.array(*[F.struct(F.lit(r).alias("rep"), cuts.label_for(r).alias("side")) for r in cuts.reps]))
+    counted = (lab.select(bin_no.alias("bin"), sides).where(F.col("side").isNotNull())
+               .groupBy("rep", "side", "bin").agg(F.count(F.lit(1)).alias("rows")))
+    lower = [None] + edges
+    upper = edges + [None]
+    bounds = spark.createDataFrame([(i, lower[i], upper[i]) for i in range(len(edges) + 1)],
+                                   "bin int, lower_edge double, upper_edge double")
+    side_rows = Window.partitionBy("rep", "side")
+    # ``bounds`` has one row per bin: at most ``bins`` rows.
+    return (counted.join(F.broadcast(bounds), "bin")
+            .select(F.col("rep").cast("int"), "side", F.col("bin").cast("int"), "lower_edge", "upper_edge",
+                    F.col("rows").cast("long"), (F.col("rows") / F.sum("rows").over(side_rows)).alias("share")))
+
+
 # --- the whole flow -----------------------------------------------------------------------------
 
 def fit_homes(spark: SparkSession, tables_dir: str, flow: FeatureFlow | None = None,

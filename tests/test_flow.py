@@ -109,3 +109,27 @@ def test_repetitions_fitted_together_match_each_alone(spark, tables):
             assert math.isclose(both.numeric_fill[name], value, rel_tol=1e-12)
         for name, value in alone.variances.items():
             assert math.isclose(both.variances[name], value, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_split_target_balance_matches_brute_force(spark, data_root):
+    import math
+
+    from featurewright.plans import homes
+
+    tables = str(data_root / "sf0.001")
+    got = homes.split_target_balance(spark, tables).toPandas()
+    assign = homes.shuffle_split_repeated(spark, tables).toPandas()
+    target = spark.read.parquet(f"{tables}/homes.parquet").select("id", "sale_price").toPandas()
+    target["y"] = [math.log(p) if p > 0 else (float("-inf") if p == 0 else float("nan")) for p in target["sale_price"]]
+    rows = assign.merge(target, on="id")
+    edges = sorted(set(got["upper_edge"].dropna()))
+
+    def bin_of(y):
+        return next((i for i, e in enumerate(edges) if y <= e), len(edges))
+
+    rows["bin"] = rows["y"].map(bin_of)
+    want = rows.groupby(["rep", "split", "bin"]).size()
+    have = got.set_index(["rep", "side", "bin"])["rows"]
+    assert {k: int(v) for k, v in want.items()} == {k: int(v) for k, v in have.items()}
+    shares = got.groupby(["rep", "side"])["share"].sum()
+    assert all(abs(s - 1.0) < 1e-9 for s in shares)
