@@ -101,3 +101,39 @@ def test_correlation_screen_job_matches_pivot(spark, data_root):
     index = {f: i for i, f in enumerate(features)}
     for p in pairs:
         assert abs(p["correlation"] - m[index[p["feature_a"]]][index[p["feature_b"]]]) < 1e-7
+
+
+def test_error_by_level_matches_brute_force(spark):
+    import pandas as pd
+
+    # Built rows: a missing level counts under the fill, a zero price (-inf log) is left out,
+    # and level "a" holds most rows.
+    raw = pd.DataFrame({"id": [1, 2, 3, 4, 5, 6], "y": [1.0, 2.0, 3.0, float("-inf"), 5.0, 1.5],
+                        "t": ["a", "a", None, "b", "b", "a"], "u": ["x", "x", "x", "x", None, "z"]})
+    pred = pd.DataFrame({"id": [1, 2, 3, 4, 5, 6], "predicted_log": [1.5, 1.0, 3.0, 4.0, 4.0, 2.5]})
+    raw_df = spark.createDataFrame(raw, "id long, y double, t string, u string")
+    pred_df = spark.createDataFrame(pred, "id long, predicted_log double")
+    got = {(r["column_name"], r["level"]): (r["rows"], r["mae"], r["mean_error"])
+           for r in model.error_by_level(pred_df, raw_df, "id", "y", ["t", "u"], {"t": "a", "u": "x"}).collect()}
+    rows = raw.merge(pred, on="id")
+    rows = rows[rows["y"] != float("-inf")]
+    want = {}
+    for col, fill in (("t", "a"), ("u", "x")):
+        for level, g in rows.assign(level=rows[col].fillna(fill)).groupby("level"):
+            e = g["predicted_log"] - g["y"]
+            want[(col, level)] = (len(g), e.abs().mean(), e.mean())
+    assert got.keys() == want.keys()
+    for k, (n, mae, bias) in want.items():
+        assert got[k][0] == n and abs(got[k][1] - mae) < 1e-12 and abs(got[k][2] - bias) < 1e-12
+
+
+def test_holdout_error_by_level_covers_every_holdout_row(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    table = model.holdout_error_by_level(spark, tables).collect()
+    trained = model.train_on_homes(spark, tables, run_folder(spark, "test_levels"))
+    finite = model.finite_target(trained.holdout, trained.fit.target).count()
+    per_column = {}
+    for r in table:
+        per_column[r["column_name"]] = per_column.get(r["column_name"], 0) + r["rows"]
+    assert set(per_column) == set(trained.fit.screening.text)
+    assert all(n == finite for n in per_column.values())
