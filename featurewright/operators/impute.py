@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewright.functions.columns import col_of, is_numeric, is_text, present
+from featurewright.operators.stats import exact_medians
 
 CONSTANT_TEXT = "missing_value"
 
@@ -120,9 +121,7 @@ class MedianImputer(_ColumnsEstimator):
         bad = [f.name for f in fields if not is_numeric(f.dataType)]
         if bad:
             raise ValueError(f"the median needs numeric columns: {', '.join(bad)}")
-        row = df.agg(*[F.median(present(f.name, f.dataType).cast("double")).alias(f"_{i}")
-                       for i, f in enumerate(fields)]).first()
-        values = {f.name: row[f"_{i}"] for i, f in enumerate(fields)}
+        values = exact_medians(df, [f.name for f in fields])
         _require_present(values, "median")
         return FillModel.of(values, [f.name for f in fields])
 

@@ -8,6 +8,7 @@ into one row per column with ``unpivot`` so that the output stays a lazy DataFra
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -233,3 +234,84 @@ def level_counts(df: DataFrame, cols: Sequence[str] | None = None, include_null:
     if not include_null:
         melted = melted.where(F.col("level").isNotNull())
     return melted.groupBy(*by, "column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def _bucket_of(buckets: int) -> Column:
+    """Bucket of ``x`` in its bracket ``[lo, hi]``: ``lo`` is 0, ``hi`` is ``buckets - 1``, the
+    rest equal-width in between (halved first so the width of the full double range cannot
+    overflow); an infinite bracket end puts every inner value in bucket 1."""
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+    inner = F.floor((x / 2 - lo / 2) / (hi / 2 - lo / 2) * F.lit(buckets - 2)) + 1
+    inner = F.when(F.col("finite"), F.least(F.greatest(inner, F.lit(1)), F.lit(buckets - 2))).otherwise(F.lit(1))
+    return F.when(x == lo, F.lit(0)).when(x == hi, F.lit(buckets - 1)).otherwise(inner).cast("int")
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], buckets: int = 4096) -> dict[str, float | None]:
+    """Exact median of the present values of each numeric column (mean of the two middle values
+    when the count is even); ``None`` for a column with no present value.
+
+    Spark's exact ``median`` keeps every distinct value of a column in one map and merges the maps
+    of all partitions in one task. Here the rank is found by histogram refinement instead: each
+    round is one aggregation that counts the rows of every column's current bracket per
+    (column, bucket), with partial aggregation, and brings at most ``buckets`` rows per wanted
+    rank to the driver. The bucket holding the rank, narrowed to its own smallest and largest
+    value, is the next bracket. A bracket strictly shrinks every round, so the search ends; real
+    columns need two or three rounds, and a value repeated in a large share of the rows fills its
+    bucket alone and ends the search at once.
+    """
+    by_name = {f.name: f for f in df.schema.fields}
+    xs = {c: present(c, by_name[c].dataType).cast("double") for c in cols}
+    first = df.agg(*[a for i, c in enumerate(cols) for a in (
+        F.count(xs[c]).alias(f"_n{i}"), F.min(xs[c]).alias(f"_lo{i}"), F.max(xs[c]).alias(f"_hi{i}"))]).first()
+    # One search per (column, rank): [lo, hi, rows below lo, rank, value once found].
+    searches: dict[tuple[str, int], list] = {}
+    counts = {}
+    for i, c in enumerate(cols):
+        n = first[f"_n{i}"]
+        counts[c] = n
+        if n:
+            for rank in sorted({(n - 1) // 2, n // 2}):
+                lo, hi = first[f"_lo{i}"], first[f"_hi{i}"]
+                searches[(c, rank)] = [lo, hi, 0, rank, lo if lo == hi else None]
+    while True:
+        open_ = [(k, s) for k, s in searches.items() if s[4] is None]
+        if not open_:
+            break
+        # The two middle ranks of a column usually share a bracket: histogram each bracket once.
+        ids: dict[tuple, int] = {}
+        for (c, _), (lo, hi, _, _, _) in open_:
+            ids.setdefault((c, lo, hi), len(ids))
+        # One row per bracket: bounded by twice the number of columns.
+        brackets = df.sparkSession.createDataFrame(
+            [(j, float(lo), float(hi), math.isfinite(lo) and math.isfinite(hi)) for (_, lo, hi), j in ids.items()],
+            "s int, lo double, hi double, finite boolean")
+        values = df.select(F.inline(F.array(*[F.struct(F.lit(j).alias("s"), xs[c].alias("x"))
+                                              for (c, _, _), j in ids.items()])))
+        hist = (values.join(F.broadcast(brackets), "s").where(F.col("x").between(F.col("lo"), F.col("hi")))
+                .groupBy("s", _bucket_of(buckets).alias("b"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+                .collect())
+        per_bracket: dict[int, list] = {}
+        for row in hist:
+            per_bracket.setdefault(row["s"], []).append(row)
+        for key, s in open_:
+            j = ids[(key[0], s[0], s[1])]
+            below, rank = s[2], s[3]
+            for row in sorted(per_bracket.get(j, []), key=lambda r: r["b"]):
+                if below + row["n"] > rank:
+                    s[0], s[1], s[2] = row["lo"], row["hi"], below
+                    if row["lo"] == row["hi"]:
+                        s[4] = row["lo"]
+                    break
+                below += row["n"]
+            else:
+                raise RuntimeError(f"rank {rank} of {key[0]} not found; did the table change during the search?")
+    out: dict[str, float | None] = {}
+    for c in cols:
+        n = counts[c]
+        if not n:
+            out[c] = None
+            continue
+        a, b = searches[(c, (n - 1) // 2)][4], searches[(c, n // 2)][4]
+        out[c] = a if a == b else (a + b) / 2
+    return out

@@ -154,3 +154,29 @@ def test_approximate_profiles(spark):
     assert abs(approx["big"] - 5000) <= 500
     q = {r["p"]: r["value"] for r in stats.approx_quantiles(df, ["big"]).collect()}
     assert abs(q[0.5] - 2500) <= 50
+
+
+def test_exact_medians_match_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from featurewright.operators.stats import exact_medians
+
+    rng = random.Random(11)
+    n = 2001
+    hot = [7.0 if i % 3 == 0 else rng.uniform(-1e6, 1e6) for i in range(n)]
+    spread = [rng.choice([1e-300, -1e300, 1e300, 0.0, -0.0, 3.5]) * rng.random() for _ in range(n)]
+    ints = [rng.randint(-5, 5) for _ in range(n)]
+    odd = [None, float("nan"), float("inf"), float("-inf"), 2.0, 2.0, None, 1.0]
+    rows = [(hot[i], spread[i], ints[i], odd[i % len(odd)], None, float(i) if i < 1000 else None)
+            for i in range(n)]
+    schema = "hot double, spread double, ints long, odd double, empty double, even double"
+    df = spark.createDataFrame(rows, schema)
+    cols = ["hot", "spread", "ints", "odd", "empty", "even"]
+    got = exact_medians(df, cols, buckets=16)
+    for j, c in enumerate(cols):
+        values = np.array([r[j] for r in rows if r[j] is not None and r[j] == r[j]], dtype=float)
+        want = float(np.median(values)) if len(values) else None
+        assert got[c] == want or (want is not None and got[c] is not None and abs(got[c] - want) <= 1e-12 * abs(want)), c
+    assert exact_medians(df.repartition(7), cols) == got
