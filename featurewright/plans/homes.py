@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from featurewright.functions.columns import col_of, is_numeric, is_text
 from featurewright.operators import columns as cols_ops
 from featurewright.operators import stats
-from featurewright.operators.encode import build_indicators
+from featurewright.operators.encode import build_indicators, collect_levels
 from featurewright.operators.impute import ConstantImputer, MeanImputer, MedianImputer, ModeImputer, ApproxMedianImputer
 from featurewright.operators.quality import (
     duplicate_rows, key_integrity, log_target_summary, schema_check, target_quarantine as quarantine_rows,
@@ -184,10 +184,7 @@ def impute_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indicators of the short text columns in long form ``(id, feature, value)``."""
     h = homes(spark, tables_dir)
-    census = stats.level_counts(h, ENCODED_COLUMNS, include_null=False)
-    levels: dict[str, list[str]] = {}
-    for row in census.select("column_name", "level").collect():
-        levels.setdefault(row["column_name"], []).append(row["level"])
+    levels = collect_levels(stats.level_counts(h, ENCODED_COLUMNS, include_null=False))
     indicators = build_indicators(levels, ENCODED_COLUMNS, taken=h.columns)
     pairs = [F.struct(F.lit(i.name).alias("feature"),
                       F.when(col_of(i.column) == F.lit(i.level), 1).otherwise(0).cast("int").alias("value"))
