@@ -314,6 +314,24 @@ def fit_homes(spark: SparkSession, tables_dir: str, flow: FeatureFlow | None = N
     return flow, lab, cuts, fit
 
 
+SIDE = "_side"
+
+
+def write_sides(flow: FeatureFlow, lab: DataFrame, cuts, fit: FeatureFit, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the prepared training and holdout rows of the first repetition in one pass.
+
+    Both sides come from one scan of the labelled table, written partitioned by side, so a large
+    table is read and labelled once rather than once per side. The side depends on the key
+    alone, which the prepared rows keep. Returns the two sides read back, each pruned to its own
+    partition folder.
+    """
+    label = cuts.label_for(cuts.reps[0])
+    wide = fit.transform(lab.where(label.isNotNull())).withColumn(SIDE, label)
+    wide.write.mode("errorifexists").partitionBy(SIDE).parquet(path)
+    back = lab.sparkSession.read.parquet(path)
+    return tuple(back.where(F.col(SIDE) == F.lit(side)).drop(SIDE) for side in ("train", "test"))
+
+
 def fitted_feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept feature with its position, source, level, fill and variance (written)."""
     _, _, _, fit = fit_homes(spark, tables_dir)
@@ -327,12 +345,12 @@ def feature_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the wide training and holdout tables, the statistics and the report; return the
-    training rows in long form ``(id, feature, value)`` with the log price as ``__target``."""
+    """Write the wide training and holdout tables (one table partitioned by side, so each side's
+    folder is a table of its own), the statistics and the report; return the training rows in
+    long form ``(id, feature, value)`` with the log price as ``__target``."""
     flow, lab, cuts, fit = fit_homes(spark, tables_dir)
     out = run_folder(spark, "prepare_training_features")
-    train = write_table(fit.transform(flow.side(lab, cuts, "train")), f"{out}/train")
-    write_table(fit.transform(flow.side(lab, cuts, "test")), f"{out}/holdout")
+    train, _ = write_sides(flow, lab, cuts, fit, f"{out}/prepared")
     write_table(fit.statistics(spark), f"{out}/statistics")
     write_table(fit.report(spark), f"{out}/feature_drop_report")
     return long_features(train, flow.key, flow.target, fit.kept)
