@@ -79,6 +79,8 @@ def mark_copies(docs: DataFrame, digests: DataFrame | None = None, bits: int = F
     groups = (digests.where(possibly_repeated(digests)).groupBy(DIGEST)
                      .agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
                      .select(DIGEST, F.col("best.doc_id").alias("keep_id"), "group_size"))
+    # As a table of its own the groups don't tie the join to their shuffle, so Spark can split a large group.
+    groups = write_table(groups, run_folder(docs.sparkSession, "copy_groups"))
     together = docs.where(possibly_repeated(docs)).join(groups, DIGEST).select(
         *docs.columns, "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
     return alone.unionByName(together).drop(CHARS)
