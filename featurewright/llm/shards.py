@@ -9,6 +9,7 @@ reads and writes will do, and reading one shard touches only its row.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -133,12 +134,36 @@ class WordTokenizer:
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.dtype = np.dtype("<u2" if self.width <= 16 else "<u4")
         self.by_word = not self.tokenizer.encode(" \t\r\n \n", add_special_tokens=False).ids
-        self.words = WordResults(self._encode)
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id ends a run of letters or of marks; never, if the vocabulary does not tell.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.words = WordResults(self._encode_words)
 
     def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
         batch = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return (np.array(e.ids, self.dtype).tobytes() for e in batch)
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of distinct words. Plain ones, letters with marks behind them, are encoded many at a time and cut
+        where a token ends the letters or the marks; a batch that does not cut as expected goes word by word."""
+        texts = [w.decode() for w in words]
+        letters = [t.rstrip(".,;:!?") for t in texts]
+        plain = [i for i, own in enumerate(letters) if own.isalpha()] if self.ends.any() else []
+        found: dict[int, bytes] = {}
+        for start in range(0, len(plain), 1000):
+            own = plain[start:start + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join([texts[i] for i in own]), add_special_tokens=False).ids, self.dtype)
+            last = np.cumsum([1 + (letters[i] != texts[i]) for i in own]) - 1
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == last[-1] + 1:
+                cuts, flat = (ends[last] * self.dtype.itemsize).tolist(), ids.tobytes()
+                found.update(zip(own, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
+        rest = [i for i in range(len(words)) if i not in found]
+        found.update(zip(rest, self._encode([words[i] for i in rest])))
+        return [found[i] for i in range(len(words))]
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         if self.by_word:
             return map(b"".join, self.words.of_texts(texts, bytes.split))
