@@ -22,10 +22,21 @@ ANSWERS = "part int, bucket int, answer binary"
 
 
 def in_parts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with the part each document belongs to, and the number of parts."""
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
-    return docs.select(part.alias("part"), "doc_id", "text"), parts
+    """``doc_id`` and ``text`` with the part each document belongs to, and the number of buckets: as many as
+    shuffle partitions, and half as many as parts, since a bucket holds less than the texts of a part."""
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(2 * buckets)).cast("int")
+    return docs.select(part.alias("part"), "doc_id", "text"), buckets
+
+
+def pack(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on: those of small numbers compress to little."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    kind = np.dtype(kind)
+    return np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).reshape(-1)
 
 
 def documents(table: pa.Table) -> tuple[pa.Array, list[bytes]]:
@@ -55,13 +66,13 @@ def ask(parts: DataFrame, buckets: int, question: Callable[..., tuple[np.ndarray
         return pa.table({
             "part": pa.array([table["part"][0].as_py()] * buckets, pa.int32()), "bucket": pa.array(range(buckets), pa.int32()),
             "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "details": pa.array([details[a:b].tobytes() for a, b in spans], pa.binary())})
+            "details": pa.array([pack(details[a:b]) for a, b in spans], pa.binary())})
 
     def reply(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x, key) for x in table["keys"].to_pylist()]
-        answers = answer(keys, [np.frombuffer(x, detail) for x in table["details"].to_pylist()])
+        answers = answer(keys, [unpack(x, detail) for x in table["details"].to_pylist()])
         return pa.table({"part": table["part"], "bucket": table["bucket"],
-                         "answer": pa.array([a.tobytes() for a in answers], pa.binary())})
+                         "answer": pa.array([pack(a) for a in answers], pa.binary())})
 
     asked = "part int, bucket int, keys binary, details binary"
     if knowing is None:
@@ -74,7 +85,7 @@ def ask(parts: DataFrame, buckets: int, question: Callable[..., tuple[np.ndarray
 def answers_of(table: pa.Table, kind: str) -> list[np.ndarray]:
     """The answers to one part, by bucket; joined they follow the order of the part's keys."""
     rows = sorted(zip(table["bucket"].to_pylist(), table["answer"].to_pylist()))
-    return [np.frombuffer(a, kind) for _, a in rows]
+    return [unpack(a, kind) for _, a in rows]
 
 
 def totals(keys: list[np.ndarray], details: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -39,7 +39,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, width: int) -> WaveletMatrix:
         planes, zeros, counts = [], [], []
         for shift in range(width - 1, -1, -1):
-            bit = (ids >> ids.dtype.type(shift)) & ids.dtype.type(1) != 0
+            bit = (ids & ids.dtype.type(1 << shift)).astype(bool)
             plane = np.packbits(bit, bitorder="little")
             plane = np.pad(plane, (0, -len(plane) % (BLOCK // 8)))
             planes.append(plane)
@@ -107,12 +107,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids, put together from the lowest plane up."""
-        value = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        value = np.zeros(self.n, kind)
         for level in range(len(self.planes) - 1, -1, -1):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             above = np.empty_like(value)
             above[~bit] = value[:self.zeros[level]]
-            above[bit] = value[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[bit] = value[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
             value = above
         return value
 
