@@ -149,9 +149,11 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     late = similar_pairs(save(rest, "rest"), nodes, percent)
     reached = components(links.unionByName(late))
 
-    final = same.select("digest", "node").join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("c"))
-    return found.select("doc_id", "n_shingles", "digest").join(final, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
+    final = save(same.select("digest", "node").join(reached, "node", "left")
+                     .select("digest", F.coalesce("component", "node").alias("c")), "components")
+    found = found.select("doc_id", "n_shingles", "digest")
+    linked = found.join(final, "digest").select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
+    return linked.unionByName(found.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
