@@ -21,7 +21,7 @@ def vocabulary(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every text's piece ids and of the text decoded from them."""
-    return pieces.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"), digests_only=True)
+    return pieces.encode_documents(read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"), keep=())
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import codecs
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -178,31 +178,32 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_documents(docs: DataFrame, model_path: str, digests_only: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, keep: Sequence[str] = ("ids", "decoded")) -> DataFrame:
     """Encode every whole text and decode it again.
 
     ``docs`` has ``doc_id`` and ``text`` (null counts as empty); other columns are ignored. Result, one row
-    per row of ``docs``: ``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers, begin and
-    end id included), ``decoded`` and the SHA-256 digests of both. ``digests_only`` leaves out ids and text.
+    per row of ``docs``: ``doc_id``, ``n_tokens``, the SHA-256 digests ``ids_sha256`` and ``decoded_sha256``, and those of ``ids``
+    (little-endian unsigned 32-bit integers, begin and end id included) and ``decoded`` that ``keep`` names.
     An empty text has the begin and end id only. ``model_path`` must be readable on every executor.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wide = "" if digests_only else ", ids binary, decoded string"
+    wide = {name: {"ids": "binary", "decoded": "string"}[name] for name in keep}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = list(model.encode_texts(texts))
-            decoded = list(map(model.decode, ids))
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
-                "decoded_sha256": pa.array([hashlib.sha256(t.encode()).hexdigest() for t in decoded], pa.string())}
-            if not digests_only:
-                columns |= {"ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.string())}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string{wide}")
+            length, of_ids, of_text, held = [], [], [], {name: [] for name in keep}
+            for ids in model.encode_texts([t or "" for t in batch["text"].to_pylist()]):
+                decoded = model.decode(ids)
+                length.append(len(ids) // 4)
+                of_ids.append(hashlib.sha256(ids).hexdigest())
+                of_text.append(hashlib.sha256(decoded.encode()).hexdigest())
+                for name in keep:
+                    held[name].append(ids if name == "ids" else decoded)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "n_tokens": pa.array(length, pa.int64()),
+                "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_text, pa.string())} | {
+                name: pa.array(values, pa.binary() if name == "ids" else pa.string()) for name, values in held.items()})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, ", ".join([
+        f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", *(f"{n} {t}" for n, t in wide.items())]))
