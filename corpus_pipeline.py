@@ -36,7 +36,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the text that they decode to."""
-    return pieces.encode_documents(docs, vocabulary("piece_bpe_32k.model")).drop("decoded")
+    return pieces.encode_documents(docs, vocabulary("piece_bpe_32k.model"), keep=["ids"])
 
 
 STAGES = [
