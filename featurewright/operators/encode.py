@@ -59,17 +59,11 @@ def build_indicators(levels: dict[str, Sequence[str]], order: Sequence[str], tak
     return [Indicator(n, c, level) for n, (c, level) in zip(names, pending)]
 
 
-def collect_levels(census: DataFrame, max_levels: int | None = 1000) -> dict[str, list[str]]:
+def collect_levels(census: DataFrame) -> dict[str, list[str]]:
     """The levels of each column of a ``(column_name, level, ...)`` census, on the driver.
 
-    ``max_levels`` bounds what reaches the driver: a column with more levels is an error rather
-    than a silently truncated encoding. The check is one small aggregation over the census.
+    Every level becomes an output column or feature, so there are as many as the result is wide.
     """
-    if max_levels is not None:
-        sizes = census.groupBy("column_name").count().where(F.col("count") > max_levels).collect()
-        if sizes:
-            raise ValueError("too many levels to encode: "
-                             + ", ".join(f"{r['column_name']} ({r['count']})" for r in sizes))
     levels: dict[str, list[str]] = {}
     for row in census.select("column_name", "level").collect():
         levels.setdefault(row["column_name"], []).append(row["level"])
@@ -77,18 +71,14 @@ def collect_levels(census: DataFrame, max_levels: int | None = 1000) -> dict[str
 
 
 def fit_one_hot(df: DataFrame, cols: Sequence[str] | None = None, sep: str = "_",
-                drop_first: bool = True, max_levels: int | None = 1000) -> OneHotModel:
-    """Collect the sorted levels of each text column in one distributed count.
-
-    ``max_levels`` bounds what reaches the driver: a column with more levels is an error rather
-    than a silently truncated encoding.
-    """
+                drop_first: bool = True) -> OneHotModel:
+    """Collect the sorted levels of each text column in one distributed count."""
     if cols is None:
         cols = [f.name for f in df.schema.fields if is_text(f.dataType)]
     cols = list(cols)
     if not cols:
         return OneHotModel([], [])
-    levels = collect_levels(level_counts(df, cols, include_null=False), max_levels)
+    levels = collect_levels(level_counts(df, cols, include_null=False))
     taken = [c for c in df.columns if c not in set(cols)]
     return OneHotModel(cols, build_indicators(levels, cols, taken, sep, drop_first))
 

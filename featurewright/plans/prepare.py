@@ -133,7 +133,7 @@ def profile_numbers(frame: DataFrame, groups: dict[object, Column],
 
 
 def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dict[object, Sequence[str]],
-                   detail_below: int | None, max_detail: int = 10_000) -> dict[object, tuple[dict, dict]]:
+                   detail_below: int | None) -> dict[object, tuple[dict, dict]]:
     """Job B: per group and text column, the number of present levels, and the level counts
     of columns with fewer than ``detail_below`` levels (all columns if it is None).
 
@@ -157,10 +157,7 @@ def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dic
               .groupBy("column_name", "level").agg(*counts))
     per_col = census.groupBy("column_name").agg(
         *[F.count_if(F.col(f"_n{i}") > 0).alias(f"_l{i}") for i in range(len(tags))])
-    if detail_below is None:
-        small = [(F.col(f"_l{i}") <= max_detail) for i in range(len(tags))]
-    else:
-        small = [(F.col(f"_l{i}") < detail_below) & (F.col(f"_l{i}") <= max_detail) for i in range(len(tags))]
+    small = [F.lit(True) if detail_below is None else F.col(f"_l{i}") < detail_below for i in range(len(tags))]
     wanted = None
     for i in range(len(tags)):
         c = (F.col(f"_n{i}") > 0) & small[i]
@@ -175,10 +172,6 @@ def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dic
               .unionByName(detail.select("column_name", "level", *n_cols, *l_cols, F.lit(False).alias("_summary"))))
     rows = result.collect()
     summary = [r for r in rows if r["_summary"]]
-    if detail_below is None:
-        big = [r["column_name"] for r in summary for i in range(len(tags)) if r[f"_l{i}"] > max_detail]
-        if big:
-            raise ValueError(f"too many levels to encode in: {', '.join(sorted(set(big)))}")
     for i, g in enumerate(tags):
         wanted_cols = set(by_group[g])
         out[g][0].update({r["column_name"]: r[f"_l{i}"] for r in summary if r["column_name"] in wanted_cols})
@@ -187,7 +180,7 @@ def profile_levels(frame: DataFrame, groups: dict[object, Column], by_group: dic
             continue
         for i, g in enumerate(tags):
             n_levels = row[f"_l{i}"]
-            if row[f"_n{i}"] > 0 and n_levels <= max_detail and (detail_below is None or n_levels < detail_below):
+            if row[f"_n{i}"] > 0 and (detail_below is None or n_levels < detail_below):
                 out[g][1].setdefault(row["column_name"], {})[row["level"]] = row[f"_n{i}"]
     return out
 
@@ -324,7 +317,9 @@ def screen(profile: GroupProfile, text_levels: dict[str, int], fields: Sequence[
 
 def fit_values(screening: Screening, profile: GroupProfile, levels: dict[str, dict[str, int]],
                key: str, target: str | None, threshold: float, taken: Sequence[str]) -> FeatureFit:
-    """Fills, levels and variances for the screened columns, from one group's profile."""
+    """Fills, levels and variances for the screened columns, from one group's profile. No indicator
+    takes the name of a screened numeric column."""
+    taken = [*taken, *screening.numeric]
     n = profile.rows
     if n == 0:
         raise ValueError("cannot fit on a split with no rows")

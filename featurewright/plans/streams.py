@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurewright.plans.homes import fit_homes
 from featurewright.plans.prepare import long_features
@@ -20,13 +21,18 @@ from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch
 from featurewright.streaming.snapshots import SnapshotTable
 from featurewright.workspace import stable_folder
 
-FEED_FILE = "listing_feed.parquet"
-LINES_FILE = "home_export_lines.parquet"
+
+def table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table read as a stream, stored as one file or as a folder of part files that may still grow.
+
+    The path is given as a pattern: only then does a file stream accept a single file as well.
+    """
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = spark.read.parquet(listing_feed_path(tables_dir)).schema
-    return feed.read_stream(spark, tables_dir, FEED_FILE, schema)
+    return table_stream(spark, listing_feed_path(tables_dir), schema)
 
 
 def _feature_columns(spark: SparkSession, tables_dir: str) -> list[str]:
@@ -92,7 +98,7 @@ def listing_stream_late_events(spark: SparkSession, tables_dir: str) -> DataFram
 def ingest_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled export lines read as a stream and loaded into the record table, resumably."""
     folder = stable_folder(spark, "ingest_export_stream", export_lines_path(tables_dir))
-    stream = feed.read_stream(spark, tables_dir, LINES_FILE, LINE_SCHEMA)
+    stream = table_stream(spark, export_lines_path(tables_dir), LINE_SCHEMA)
     sink = ingest_batch(folder, csv.LABELLED_PREFIX, csv.LABELLED_COLUMNS)
     feed.run_until_caught_up(stream, f"{folder}/checkpoint", sink)
     return spark.read.parquet(f"{folder}/table")
