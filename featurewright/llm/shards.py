@@ -153,13 +153,14 @@ class WordTokenizer:
         letters = [t.rstrip(".,;:!?") for t in texts]
         plain = [i for i, own in enumerate(letters) if own.isalpha()] if self.ends.any() else []
         found: dict[int, bytes] = {}
-        for start in range(0, len(plain), 1000):
-            own = plain[start:start + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join([texts[i] for i in own]), add_special_tokens=False).ids, self.dtype)
+        groups = [plain[start:start + 1000] for start in range(0, len(plain), 1000)]
+        joined = [" ".join([texts[i] for i in own]).encode() for own in groups]
+        for own, flat in zip(groups, self._encode(joined)):
+            ids = np.frombuffer(flat, self.dtype)
             last = np.cumsum([1 + (letters[i] != texts[i]) for i in own]) - 1
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == last[-1] + 1:
-                cuts, flat = (ends[last] * self.dtype.itemsize).tolist(), ids.tobytes()
+                cuts = (ends[last] * self.dtype.itemsize).tolist()
                 found.update(zip(own, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
         rest = [i for i in range(len(words)) if i not in found]
         found.update(zip(rest, self._encode([words[i] for i in rest])))

@@ -34,21 +34,25 @@ def runs(texts: list, chars: int = RUN_CHARS) -> Iterator[list]:
 class WordResults:
     """Results of a function of one word, remembered for the words seen so far.
 
-    ``compute`` gets a list of distinct words and returns their results. Beyond ``limit`` words the
-    memory starts anew, so it stays bounded whatever the vocabulary; results never change.
+    ``compute`` gets a list of distinct words and returns their results. Beyond ``limit`` words a new
+    memory starts, and only what is used again is carried over from the one before. At most two are held,
+    so they stay bounded whatever the vocabulary; results never change.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 700_000):
-        self.compute, self.limit, self.known = compute, limit, {}
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 500_000):
+        self.compute, self.limit, self.known, self.before = compute, limit, {}, {}
 
     def of_texts(self, texts: list, split: Callable[[Hashable], list]) -> Iterator[list]:
         """For each text the results of its words, in order."""
         for run in runs(texts):
             words = [split(text) for text in run]
-            unseen = set().union(*words)
-            if len(self.known) + len(unseen) > self.limit:
-                self.known.clear()
-            unseen = [w for w in unseen if w not in self.known]
+            distinct = set().union(*words)
+            if len(self.known) + len(distinct) > self.limit:
+                self.known, self.before = {}, self.known
+            unseen = [w for w in distinct if w not in self.known]
+            if self.before:
+                self.known.update({w: self.before[w] for w in unseen if w in self.before})
+                unseen = [w for w in unseen if w not in self.before]
             if unseen:
                 self.known.update(zip(unseen, self.compute(unseen), strict=True))
             result = self.known.__getitem__
