@@ -5,7 +5,7 @@ stream checkpoints) below the shared folder that the cluster names in ``spark.ch
 The setting is read from the session; the library never invents a machine-local folder.
 
 Batch jobs write each run to a new folder, so nothing earlier is ever overwritten or deleted.
-Incremental loads and streams use a stable folder per source, so a rerun resumes where the last
+Streams use a stable folder per source, so a rerun resumes where the last
 run stopped.
 """
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featurewright.operators.encode import fit_one_hot
 from featurewright.plans import streams
+from featurewright.plans.exports import load_exports
 from featurewright.plans.model import spread_for_training
 from featurewright.sources import csv_exports as csv
 
@@ -41,3 +42,31 @@ def test_training_rows_lie_alike_however_stored(spark):
     def places(df):
         return [tuple(r) for r in spread_for_training(df, "id").select(F.spark_partition_id(), "id").collect()]
     assert places(spark.range(500).repartition(7)) == places(spark.range(500).coalesce(1))
+
+
+def test_typed_table_follows_new_values(spark, tmp_path):
+    lines = [("exports/labelled/a.csv", 1, "id,x")]
+    for i, (value, kind) in enumerate([("3", "bigint"), ("3.7", "double"), ("many", "string"), ("NA", "string")], start=1):
+        lines.append(("exports/labelled/a.csv", i + 1, f"{i},{value}"))
+        given = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+        assert load_exports(given, csv.LABELLED_PREFIX, f"{tmp_path}/{i}").count() == i
+        table = spark.read.parquet(f"{tmp_path}/{i}/table")
+        assert dict(table.dtypes) == {"id": "bigint", "x": kind} and table.count() == i
+    assert [r["x"] for r in table.orderBy("id").collect()] == ["3", "3.7", "many", None]
+
+
+def test_csv_files_from_a_path(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,price,note,none\n1,10,"a, ""b""",NA\n2,n/a,NULL,\n')
+    (tmp_path / "b.csv").write_text("id,price,note,none\n3,2.5, c ,nan\n")
+    table = csv.read_csv(spark, str(tmp_path))
+    assert table.dtypes == [("id", "bigint"), ("price", "double"), ("note", "string"), ("none", "double")]
+    assert [tuple(r) for r in table.orderBy("id").collect()] == [
+        (1, 10.0, 'a, "b"', None), (2, None, None, None), (3, 2.5, " c ", None)]
+
+
+@pytest.mark.parametrize("text", ["id,y\n3,4\n", "id,x\n3\n", "id,x\n3,4,5\n"])
+def test_csv_files_that_do_not_fit_fail(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text("id,x\n1,2\n")
+    (tmp_path / "b.csv").write_text(text)
+    with pytest.raises(Exception, match="(?i)csv|malformed"):
+        csv.read_csv(spark, str(tmp_path)).collect()

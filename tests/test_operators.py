@@ -15,6 +15,7 @@ from featurewright.operators.selection import (
     drop_constant_columns, drop_sparse_columns, select_low_cardinality, variance_filter,
 )
 from featurewright.operators.split import fit_split, shuffle_split
+from featurewright.plans.prepare import FeatureFlow
 
 NAN = float("nan")
 
@@ -58,6 +59,29 @@ def test_drop_columns_checks_names_exactly(spark):
         C.drop_columns(df, ["b"])
 
 
+def test_column_choices(spark):
+    df = spark.createDataFrame([(1, "a", 2.5, True, 9), (2, None, None, None, None)],
+                               "k int, zone string, area double, sold boolean, y long")
+    assert [tuple(r) for r in C.select_columns(df, ["y", "k"]).collect()] == [(9, 1), (None, 2)]
+    with pytest.raises(ValueError, match="Y"):
+        C.select_columns(df, ["Y"])
+    assert C.select_numeric(df).columns == ["k", "area", "y"]
+    features, target = C.split_features_target(df, "y", "k")
+    assert features.columns == ["k", "zone", "area", "sold"]
+    assert [tuple(r) for r in target.collect()] == [(1, 9), (2, None)]
+
+
+def test_report_names_the_reason_for_every_column(spark):
+    rows = [(k, float(k), None, True, f"w{k}", "red" if k % 2 else "blue", 7.0, float(100 * k)) for k in range(20)]
+    df = spark.createDataFrame(rows, "k int, y double, gap double, sold boolean, word string, colour string, flat double, area double")
+    flow = FeatureFlow(key="k", target="y")
+    fit = flow.fit(df, flow.split(df))[0]
+    report = {r["column_name"]: (r["kept"], r["reason"], r["statistic"]) for r in fit.report(spark).collect()}
+    assert report.pop("area")[:2] == (True, None) and report.pop("colour_red")[:2] == (True, None)
+    assert report == {"gap": (False, "sparse", 1.0), "sold": (False, "unsupported_type", None), "colour": (True, "encoded", 2.0),
+                      "word": (False, "high_cardinality", 18.0), "flat": (False, "low_variance", 0.0)}
+
+
 @pytest.mark.parametrize("n,test", [(10, 1), (11, 2), (1460, 146)])
 def test_split_sizes_are_exact_on_any_partitioning(spark, n, test):
     df = spark.range(1, n + 1).withColumnRenamed("id", "k")
