@@ -32,6 +32,9 @@ _NONE = np.int64(1) << 40
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
+#: Words whose ids are remembered, and rows encoded at once: both bound the memory of a worker.
+HELD_WORDS, ROWS = 200_000, 1000
+
 
 class PieceModel:
     """A byte-pair SentencePiece model with byte fallback and no text normalisation."""
@@ -74,7 +77,7 @@ class PieceModel:
         self.silent = {i for i, p in enumerate(model.pieces) if p.type == kinds.CONTROL}
         apart = not any("\n" in p and len(p) > 1 for p in normal)
         self.split_words = re.compile(r" +[^ \n]*|[^ \n]+|\n" if apart else r" +[^ ]*").findall
-        self.words = WordResults(self.encode_words)
+        self.words = WordResults(self.encode_words, limit=HELD_WORDS)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank and merged piece of each pair in one number; ``_NONE`` where no piece joins them."""
@@ -191,7 +194,7 @@ def encode_documents(docs: DataFrame, model_path: str, keep: Sequence[str] = ("i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             length, of_ids, of_text, held = [], [], [], {name: [] for name in keep}
             for ids in model.encode_texts([t or "" for t in batch["text"].to_pylist()]):
                 decoded = model.decode(ids)
