@@ -31,8 +31,9 @@ Transforming is one projection with literal fills and levels: no shuffle, no Pyt
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -251,13 +252,29 @@ class FeatureFit:
         if problems:
             raise ValueError("the table does not match the fitted features: " + "; ".join(problems))
 
-    def transform(self, df: DataFrame, with_target: bool = True, key: str | None = None) -> DataFrame:
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the fit as a table of one row, for :meth:`load`."""
+        values = asdict(self)
+        values["screening"]["types"] = {c: t.simpleString() for c, t in self.screening.types.items()}
+        spark.createDataFrame([(json.dumps(values),)], "fit string").write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FeatureFit:
+        values = json.loads(spark.read.parquet(path).first()["fit"])
+        screening = values["screening"]
+        screening["types"] = {c: T.DataType.fromDDL(t) for c, t in screening["types"].items()}
+        return cls(**values | {"screening": Screening(**screening),
+                               "indicators": [Indicator(**i) for i in values["indicators"]]})
+
+    def transform(self, df: DataFrame, with_target: bool = True, key: str | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
         """Wide output: key, the target (if present and wanted), then the kept features in order.
 
-        ``key`` names the row key of ``df`` when it differs from the fitted table's.
+        ``key`` names the row key of ``df`` when it differs from the fitted table's; ``keep`` names
+        columns to carry along behind it.
         """
         self.check_columns(df)
-        head = [col_of(key or self.key)]
+        head = [col_of(c) for c in (key or self.key, *keep)]
         if with_target and self.target and self.target in df.columns:
             head.append(col_of(self.target).cast("double").alias(self.target))
         return df.select(*head, *self.feature_expressions())

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurewright.plans.homes import fit_homes
+from featurewright.plans.model import PREDICTION, load_price_model, train_on_homes
 from featurewright.plans.prepare import long_features
 from featurewright.sources import csv_exports as csv
 from featurewright.sources.tables import export_lines_path, listing_feed_path
 from featurewright.streaming import listing_feed as feed
+from featurewright.streaming.batch_log import BatchLog
 from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch
+from featurewright.streaming.feature_changes import feature_changes
 from featurewright.streaming.snapshots import SnapshotTable
-from featurewright.workspace import stable_folder
+from featurewright.workspace import run_folder, stable_folder
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,35 +43,52 @@ def _feature_columns(spark: SparkSession, tables_dir: str) -> list[str]:
     return cols[cols.index("received_at") + 1:]
 
 
+def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest event of every listing with its features, brought up to date from the feed."""
+    folder = stable_folder(spark, "listing_state", listing_feed_path(tables_dir))
+    state = BatchLog(spark, f"{folder}/latest")
+    feed.run_until_caught_up(_feed(spark, tables_dir), f"{folder}/checkpoint", feed.upsert_latest(state))
+    return feed.current_state(state)
+
+
 def listing_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every listing, upserted by ``listing_id`` from the feed stream."""
-    folder = stable_folder(spark, "listing_stream_latest", listing_feed_path(tables_dir))
-    state = SnapshotTable(spark, f"{folder}/latest")
-    stream = _feed(spark, tables_dir).select(*feed.EVENT_COLUMNS)
-    feed.run_until_caught_up(stream, f"{folder}/checkpoint", feed.upsert_latest(state))
-    return state.read().select(*feed.EVENT_COLUMNS)
+    return latest_listings(spark, tables_dir).select(*feed.EVENT_COLUMNS)
 
 
 def score_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features of every open listing, from the training fit on homes, kept current by the stream."""
+    """Features of every open listing, from the state that the stream keeps and the current fit on homes."""
     _, _, _, fit = fit_homes(spark, tables_dir)
-    folder = stable_folder(spark, "score_listing_stream", listing_feed_path(tables_dir), tables_dir)
-    state = SnapshotTable(spark, f"{folder}/latest")
-    scored = SnapshotTable(spark, f"{folder}/scored")
-
-    def score(latest: DataFrame, batch_id: int) -> None:
-        if not scored.has(batch_id):
-            scored.write(fit.transform(feed.open_listings(latest), with_target=False, key="listing_id"), batch_id)
-
-    feed.run_until_caught_up(_feed(spark, tables_dir), f"{folder}/checkpoint", feed.upsert_latest(state, score))
-    table = scored.read()
-    if table is None:
-        latest = state.read()
-        if latest is None:
-            raise ValueError("the listing feed has no events")
-        score(latest, state.latest()[0])
-        table = scored.read()
-    return long_features(table, "listing_id", None, fit.kept)
+    latest = feed.open_listings(latest_listings(spark, tables_dir))
+    return long_features(fit.transform(latest, with_target=False, key="listing_id"), "listing_id", None, fit.kept)
+
+
+def price_open_listings(spark: SparkSession, tables_dir: str, saved: str) -> DataFrame:
+    """``(listing_id, event_id, sale_price)`` of every open listing, from the feature fit and model saved in a folder."""
+    fit, model = load_price_model(spark, saved)
+    latest = feed.open_listings(latest_listings(spark, tables_dir))
+    wide = fit.transform(latest, with_target=False, key="listing_id", keep=["event_id"])
+    return model.transform(wide).select("listing_id", "event_id", F.exp(PREDICTION).alias("sale_price"))
+
+
+def price_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and save a price model once, then price the open listings from what was saved."""
+    saved = run_folder(spark, "price_listing_stream")
+    train_on_homes(spark, tables_dir, saved)
+    return price_open_listings(spark, tables_dir, saved)
+
+
+def listing_stream_feature_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a feature between consecutive events of a listing, with the old and new value.
+
+    The stream stores the events; changes are derived from all of them, so a late event corrects those around it.
+    """
+    path = f"{tables_dir.rstrip('/')}/listing_revisions.parquet"
+    table = spark.read.parquet(path)
+    folder = stable_folder(spark, "listing_stream_feature_changes", path)
+    events = BatchLog(spark, f"{folder}/events")
+    feed.run_until_caught_up(table_stream(spark, path, table.schema), f"{folder}/checkpoint", events.append)
+    return feature_changes(events.read(), table.columns[table.columns.index("received_at") + 1:])
 
 
 def listing_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

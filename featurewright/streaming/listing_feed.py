@@ -5,11 +5,10 @@ up as they land) and processed in micro-batches. Every job keeps its checkpoint
 session's ``spark.checkpoint.dir``, so a stopped job resumes where it stopped and a replayed
 batch changes nothing.
 
-* The **latest state** of each listing is an upserted snapshot table: each batch drops
-  re-delivered events, keeps the latest event per listing (greatest ``event_time``, ties to the
-  greatest ``event_id``) and merges it into the previous version. The merge is a maximum, so the
-  result does not depend on arrival order, lateness or re-delivery. Withdrawn listings stay in
-  the state as tombstones, so a late, older revision cannot reopen them; readers filter them.
+* The **latest state** of each listing is kept as the changes of every batch: each batch stores its
+  latest event per listing (greatest ``event_time``, ties to the greatest ``event_id``), and readers take
+  the latest over all batches. A maximum does not depend on arrival order, lateness or re-delivery.
+  Withdrawn listings stay in the state, so a late, older revision cannot reopen them; readers filter them.
 * **Counts** (per day and action, and missing shares) deduplicate on ``event_id`` in the state
   store and aggregate in complete mode; there is no watermark, because late events must count
   however late they arrive. The state is one key per event id plus a small result.
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewright.functions.columns import col_of, is_missing
+from featurewright.streaming.batch_log import BatchLog
 from featurewright.streaming.snapshots import SnapshotTable
 
 EVENT_COLUMNS = ["listing_id", "event_id", "action", "event_time", "received_at"]
@@ -102,23 +102,21 @@ def latest_per_listing(events: DataFrame) -> DataFrame:
     return latest.select("listing_id", *[F.col("_e")[c].alias(c) for c in events.columns if c != "listing_id"])
 
 
-def upsert_latest(state: SnapshotTable, on_version: Callable[[DataFrame, int], None] | None = None
-                  ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each batch into the latest-state snapshot."""
+def upsert_latest(state: BatchLog) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds the latest event of each listing in the batch to the state."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if state.has(batch_id):
-            return
-        changes = latest_per_listing(batch.dropDuplicates(["event_id"]))
-        previous = state.read()
-        merged = changes if previous is None else latest_per_listing(previous.unionByName(changes))
-        folder = state.write(merged, batch_id)
-        if on_version is not None:
-            on_version(batch.sparkSession.read.parquet(folder), batch_id)
+        state.append(latest_per_listing(batch), batch_id)
+        state.merge(latest_per_listing)
 
     return apply
 
 
+def current_state(state: BatchLog) -> DataFrame:
+    """The latest event of each listing over all batches."""
+    return latest_per_listing(state.read())
+
+
 def open_listings(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("action") != F.lit(WITHDRAWN))
 

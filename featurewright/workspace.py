@@ -69,3 +69,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that Spark has finished writing."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(s.getPath().getParent().getName() for s in found or [])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featurewright.sources import csv_exports as csv
 from featurewright.streaming import listing_feed as feed
+from featurewright.streaming.batch_log import BatchLog
 from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch
 from featurewright.streaming.snapshots import SnapshotTable
 
@@ -36,7 +37,7 @@ def test_latest_state_survives_restart_and_redelivery(spark, data_root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     events, first, second = _split_feed(spark, data_root, folder)
     os.makedirs(f"{folder}/in")
-    state = SnapshotTable(spark, f"{folder}/state")
+    state = BatchLog(spark, f"{folder}/state")
     _land(first, folder, "one")
     feed.run_until_caught_up(feed.read_stream(spark, f"{folder}/in", "*.parquet", events.schema),
                              f"{folder}/ck", feed.upsert_latest(state))
@@ -44,7 +45,7 @@ def test_latest_state_survives_restart_and_redelivery(spark, data_root):
     _land(second, folder, "two")
     feed.run_until_caught_up(feed.read_stream(spark, f"{folder}/in", "*.parquet", events.schema),
                              f"{folder}/ck", feed.upsert_latest(state))
-    got = state.read().toPandas().sort_values("listing_id").reset_index(drop=True)
+    got = feed.current_state(state).toPandas().sort_values("listing_id").reset_index(drop=True)
     pdf = events.toPandas().drop_duplicates()
     want = (pdf.sort_values(["event_time", "event_id"]).groupby("listing_id").tail(1)
             .sort_values("listing_id").reset_index(drop=True))
