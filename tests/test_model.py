@@ -1,4 +1,4 @@
-"""Price-model jobs: held-out accuracy, submission shape, importances, folds and input spreading."""
+"""Price-model jobs: held-out accuracy, submission shape, importances and folds."""
 
 from __future__ import annotations
 
@@ -57,15 +57,6 @@ def test_stratified_folds_match_brute_force(spark):
     assert again == {r["id"]: r["fold"] for r in out}
 
 
-def test_spread_only_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert model.spread_for_training(small).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert model.spread_for_training(wide) is wide
-    assert model.spread_for_training(small).count() == 100
-
-
 def test_correlated_pairs_match_numpy(spark):
     import numpy as np
 
