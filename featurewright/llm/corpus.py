@@ -1,8 +1,8 @@
 """The operators of this package applied to whole tables of a folder.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``source``) and ``labels`` (``doc_id``, ``quality``). Each function takes
-``(spark, tables_dir)``, reads every row and whole texts, and returns one small row per document. Vocabulary files
-come from the folder named by ``TOKENIZER_DIR``.
+The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``,
+``text``) and ``pages`` (``page_id``, ``url``, ``html``). Each function takes ``(spark, tables_dir)``, reads every row and whole texts,
+and returns small rows, mostly one per document. Vocabulary files come from the folder named by ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from featurewright.llm import copies, mixing, ngrams, passages, pieces, quality, shards, similar, wordpiece
+from featurewright.llm import (
+    copies, mixing, ngrams, passages, phrases, pieces, quality, search, shards, similar, warc, wordpiece,
+)
 from featurewright.sources.tables import read_table
 
 
@@ -65,3 +67,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the one that stays of its exact copies. The texts are read once."""
     return copies.mark_copies(copies.save_digests(read_table(spark, tables_dir, "documents"))).select("doc_id", "keep_id", "group_size", "kept", copies.DIGEST)
+
+
+def found_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search.search(read_table(spark, tables_dir, "benchmark"), read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the web archives of all pages say about each page, read back from them."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
