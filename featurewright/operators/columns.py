@@ -102,7 +102,3 @@ def log_transform(df: DataFrame, cols: Sequence[str], skip_absent: bool = False)
     return df.select(
         *[natural_log(col_of(c)).alias(c) if c in todo else col_of(c) for c in df.columns]
     )
-
-
-def fields_of(df: DataFrame) -> dict[str, T.DataType]:
-    return {f.name: f.dataType for f in df.schema.fields}

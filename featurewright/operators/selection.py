@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewright.functions.columns import col_of, is_missing, is_numeric, is_text, present
@@ -41,17 +41,6 @@ def missing_counts(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, i
     return row["_n"], {c: row[f"_{i}"] or 0 for i, c in enumerate(cols)}
 
 
-def missing_shares(df: DataFrame, cols: Sequence[str]) -> tuple[int, dict[str, float]]:
-    """Row count and missing share per column, from one aggregation."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.sum(is_missing(c, types[c]).cast("long")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
-    n = row["_n"]
-    if n == 0:
-        raise ValueError("the table has no rows")
-    return n, {c: (row[f"_{i}"] or 0) / n for i, c in enumerate(cols)}
-
-
 def sparse_columns(df: DataFrame, max_missing: float = 0.20, passthrough: Sequence[str] = ()) -> list[str]:
     """Columns whose missing share is **more than** ``max_missing``."""
     cols = [f.name for f in _candidates(df, passthrough)]
@@ -75,13 +64,32 @@ def text_cardinalities(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
     return {c: found[c] for c in cols}
 
 
+def values_at_least(df: DataFrame, groups: dict[object, Column], cols: Sequence[str], rows: int = 2000) -> dict[object, dict[str, int]]:
+    """For each group of rows, given by its condition, a number of distinct present values that each column surely has.
+
+    Counted on some ``rows`` rows by the hashes of their values: different hashes prove different values. It can only be too
+    low, so it spares an exact count where it is high enough and decides nothing where it is not.
+    """
+    if not cols:
+        return {g: {} for g in groups}
+    flags = F.array(*[F.coalesce(condition, F.lit(False)) for condition in groups.values()])
+    hashes = F.array(*[F.when(col_of(c).isNotNull(), F.xxhash64(col_of(c))) for c in cols])
+    found = df.select(flags.alias("groups"), hashes.alias("hashes")).where(F.array_contains("groups", True)).limit(rows).collect()
+    return {g: {c: len({r["hashes"][j] for r in found if r["groups"][i]} - {None}) for j, c in enumerate(cols)}
+            for i, g in enumerate(groups)}
+
+
 def low_cardinality_text(df: DataFrame, below: int = 10, passthrough: Sequence[str] = ()) -> dict[str, int]:
     """Text columns with **fewer than** ``below`` distinct present values, with their counts.
 
-    Only text columns are counted: the type test is free, the distinct count is not.
+    Only text columns are counted: the type test is free, the distinct count is not. Columns such as free text, where some rows
+    already hold too many values, need no count, so their values are never shuffled.
     """
     cols = [f.name for f in _candidates(df, passthrough) if is_text(f.dataType)]
-    counts = text_cardinalities(df, cols)
+    if not cols:
+        return {}
+    seen = values_at_least(df, {"all": F.lit(True)}, cols)["all"]
+    counts = text_cardinalities(df, [c for c in cols if seen[c] < below])
     return {c: n for c, n in counts.items() if n < below}
 
 

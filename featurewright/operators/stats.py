@@ -56,18 +56,6 @@ def null_fraction(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return _rows_per_column(df.agg(*aggs), [f.name for f in fields], {"null_fraction": T.DoubleType()})
 
 
-def missing_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """``(column_name, rows, missing)`` in one pass."""
-    fields = _fields(df, cols)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.sum(is_missing(f.name, f.dataType).cast("long")).alias(_slot(i, "missing"))
-             for i, f in enumerate(fields)]
-    one = df.agg(*aggs)
-    for i in range(len(fields)):
-        one = one.withColumn(_slot(i, "rows"), F.col("_rows"))
-    return _rows_per_column(one, [f.name for f in fields], {"rows": T.LongType(), "missing": T.LongType()})
-
-
 def _comparable_text(f: T.StructField) -> Column:
     """The present value as text that is equal exactly when the values are equal.
 
@@ -209,13 +197,6 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str] | None = None,
     return one.select(F.inline(F.array(*structs)))
 
 
-def melt_text(df: DataFrame, cols: Sequence[str], name_col: str = "column_name",
-              value_col: str = "level") -> DataFrame:
-    """One row per input row and column: ``(name_col, value_col)``, NULLs kept."""
-    pairs = [F.struct(F.lit(c).alias(name_col), col_of(c).cast("string").alias(value_col)) for c in cols]
-    return df.select(F.inline(F.array(*pairs)))
-
-
 def level_counts(df: DataFrame, cols: Sequence[str] | None = None, include_null: bool = True,
                  by: Sequence[str] = ()) -> DataFrame:
     """``(*by, column_name, level, rows)``: rows per distinct value of each text column.

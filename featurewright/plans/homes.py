@@ -302,18 +302,23 @@ def split_target_balance(spark: SparkSession, tables_dir: str, reps: int = 5, bi
 
 # --- the whole flow -----------------------------------------------------------------------------
 
-def fit_homes(spark: SparkSession, tables_dir: str, flow: FeatureFlow | None = None,
-              refit_side: str | None = None) -> tuple[FeatureFlow, DataFrame, object, FeatureFit]:
+def fit_table(sold: DataFrame, flow: FeatureFlow | None = None, refit_side: str | None = None, count_levels: bool = False
+              ) -> tuple[FeatureFlow, DataFrame, object, FeatureFit]:
     """Validate keys, log and filter, split, and fit repetition 0 on its training rows."""
     flow = flow or FeatureFlow()
-    h = homes(spark, tables_dir)
-    validate_key(h, flow.key)
-    lab = flow.labelled(h)
+    validate_key(sold, flow.key)
+    lab = flow.labelled(sold)
     cuts = flow.split(lab)
-    fit = flow.fit(lab, cuts, refit_side)[cuts.reps[0]]
+    fit = flow.fit(lab, cuts, refit_side, count_levels)[cuts.reps[0]]
     return flow, lab, cuts, fit
 
 
+def fit_homes(spark: SparkSession, tables_dir: str, flow: FeatureFlow | None = None, refit_side: str | None = None,
+              count_levels: bool = True) -> tuple[FeatureFlow, DataFrame, object, FeatureFit]:
+    """:func:`fit_table` for the table of sold homes."""
+    return fit_table(homes(spark, tables_dir), flow, refit_side, count_levels)
+
+
 SIDE = "_side"
 
 
@@ -334,7 +339,7 @@ def write_sides(flow: FeatureFlow, lab: DataFrame, cuts, fit: FeatureFit, path:
 
 def fitted_feature_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kept feature with its position, source, level, fill and variance (written)."""
-    _, _, _, fit = fit_homes(spark, tables_dir)
+    _, _, _, fit = fit_homes(spark, tables_dir, count_levels=False)
     return write_table(fit.statistics(spark), f"{run_folder(spark, 'fitted_feature_statistics')}/statistics")
 
 
@@ -358,7 +363,7 @@ def prepare_training_features(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def prepare_holdout_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holdout transformed with the training fit; the same feature set as training."""
-    flow, lab, cuts, fit = fit_homes(spark, tables_dir)
+    flow, lab, cuts, fit = fit_homes(spark, tables_dir, count_levels=False)
     out = run_folder(spark, "prepare_holdout_features")
     holdout = write_table(fit.transform(flow.side(lab, cuts, "test")), f"{out}/holdout")
     return long_features(holdout, flow.key, flow.target, fit.kept)
@@ -366,14 +371,14 @@ def prepare_holdout_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_holdout_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The holdout with fills, levels and the variance filter refitted on the holdout itself."""
-    flow, lab, cuts, fit = fit_homes(spark, tables_dir, refit_side="test")
+    flow, lab, cuts, fit = fit_homes(spark, tables_dir, refit_side="test", count_levels=False)
     wide = fit.transform(flow.side(lab, cuts, "test"))
     return long_features(wide, flow.key, flow.target, fit.kept)
 
 
 def prepare_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """homes_to_price transformed with the training fit, written wide and keyed by id."""
-    flow, _, _, fit = fit_homes(spark, tables_dir)
+    flow, _, _, fit = fit_homes(spark, tables_dir, count_levels=False)
     scoring = flow.scoring(homes_to_price(spark, tables_dir))
     fit.check_columns(scoring)
     out = run_folder(spark, "prepare_scoring_features")
@@ -384,7 +389,7 @@ def prepare_scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_correlation_screen(spark: SparkSession, tables_dir: str, threshold: float = 0.9) -> DataFrame:
     """Pairwise correlation of the prepared training features (imputed, encoded, filtered),
     flagging near-duplicate pairs that a model would split its weight between."""
-    flow, lab, cuts, fit = fit_homes(spark, tables_dir)
+    flow, lab, cuts, fit = fit_homes(spark, tables_dir, count_levels=False)
     out = run_folder(spark, "feature_correlation_screen")
     train = write_table(fit.transform(flow.side(lab, cuts, "train")), f"{out}/train")
     return write_table(correlated_pairs(train, fit.kept, threshold), f"{out}/pairs")
@@ -401,7 +406,7 @@ def rep_feature_counts(spark: SparkSession, tables_dir: str, reps: int = 5) -> D
     validate_key(h, flow.key)
     lab = flow.labelled(h)
     cuts = flow.split(lab, list(range(reps)))
-    fits = flow.fit(lab, cuts)
+    fits = flow.fit(lab, cuts, count_levels=False)
     rows = []
     for r in cuts.reps:
         fit = fits[r]

@@ -20,7 +20,8 @@ groups rows by which repetitions' training sides they fall in and computes the r
 feature's missing count and each numeric feature's count, sum and variance; the groups of each
 repetition are then merged exactly as Spark merges partial aggregates. Job B counts rows per
 (text column, value), with one conditional count per repetition, and returns the levels of the
-short columns plus the number of levels of the long ones. Everything else follows without touching the data again:
+short columns plus the number of levels of the long ones. Columns such as free text, where some rows already hold too many
+values, are left out of it unless a report asks for their exact number. Everything else follows without touching the data again:
 
 * the variance of a mean-filled column is ``var_pop(present) * present / rows``;
 * the variance of an indicator with ``k`` ones among ``n`` rows is ``k (n - k) / n**2``, and the
@@ -43,7 +44,7 @@ from pyspark.sql import types as T
 from featurewright.functions.columns import col_of, is_missing, is_numeric, is_text, present, type_name
 from featurewright.operators.columns import drop_columns, drop_missing_target, log_transform
 from featurewright.operators.encode import Indicator, build_indicators
-from featurewright.operators.selection import exceeds
+from featurewright.operators.selection import exceeds, values_at_least
 from featurewright.operators.split import SplitCuts, fit_split
 
 TARGET_FEATURE = "__target"
@@ -70,7 +71,6 @@ class GroupProfile:
     mean: dict[str, float | None] = field(default_factory=dict)
     var_present: dict[str, float | None] = field(default_factory=dict)
     levels: dict[str, dict[str, int]] = field(default_factory=dict)
-    n_levels: dict[str, int] = field(default_factory=dict)
 
 
 def _merge_moments(parts: list[tuple[int, float, float]]) -> tuple[int, float | None, float | None]:
@@ -196,7 +196,8 @@ class Screening:
     missing_share: dict[str, float]
     sparse: list[str]
     unsupported: list[str]
-    high_cardinality: dict[str, int]
+    #: Columns with too many values, and how many; None where that was not counted.
+    high_cardinality: dict[str, int | None]
     text: list[str]
     numeric: list[str]
 
@@ -300,7 +301,7 @@ class FeatureFit:
         for c in s.unsupported:
             rows.append((c, False, "unsupported_type", None))
         for c, n in s.high_cardinality.items():
-            rows.append((c, False, "high_cardinality", float(n)))
+            rows.append((c, False, "high_cardinality", None if n is None else float(n)))
         for c in s.text:
             rows.append((c, True, "encoded", float(len(self.levels[c]))))
         kept = set(self.kept)
@@ -315,8 +316,9 @@ STATISTICS_SCHEMA = ("position int, feature string, source_column string, level
 REPORT_SCHEMA = "column_name string, kept boolean, reason string, statistic double"
 
 
-def screen(profile: GroupProfile, text_levels: dict[str, int], fields: Sequence[T.StructField],
+def screen(profile: GroupProfile, text_levels: dict[str, int | None], fields: Sequence[T.StructField],
            max_missing: float, below: int) -> Screening:
+    """Screen the features of one group. ``text_levels`` has the number of values of each text column, None for too many."""
     n = profile.rows
     if n == 0:
         raise ValueError("the training split has no rows")
@@ -325,8 +327,7 @@ def screen(profile: GroupProfile, text_levels: dict[str, int], fields: Sequence[
     sparse = [f.name for f in fields if exceeds(profile.missing[f.name], n, max_missing)]
     rest = [f for f in fields if f.name not in set(sparse)]
     unsupported = [f.name for f in rest if not (is_numeric(f.dataType) or is_text(f.dataType))]
-    high = {f.name: text_levels.get(f.name, 0) for f in rest
-            if is_text(f.dataType) and text_levels.get(f.name, 0) >= below}
+    high = {f.name: n for f in rest if is_text(f.dataType) and ((n := text_levels.get(f.name, 0)) is None or n >= below)}
     text = [f.name for f in rest if is_text(f.dataType) and f.name not in high]
     numeric = [f.name for f in rest if is_numeric(f.dataType)]
     return Screening([f.name for f in fields], types, n, share, sparse, unsupported, high, text, numeric)
@@ -408,38 +409,47 @@ class FeatureFlow:
         """``'<rep>:<side>'`` mapped to the condition of its rows, for every repetition."""
         return {f"{r}:{side}": cuts.label_for(r) == F.lit(side) for r in cuts.reps for side in sides}
 
-    def fit(self, labelled: DataFrame, cuts: SplitCuts, refit_side: str | None = None) -> dict[int, FeatureFit]:
+    def _screened(self, labelled: DataFrame, groups: dict[object, Column], screened: Sequence[object], count_levels: bool
+                  ) -> tuple[dict[object, GroupProfile], dict[object, dict], dict[object, Screening]]:
+        """Profiles of all groups, and the level counts and screening of those in ``screened``."""
+        fields = self.feature_fields(labelled)
+        profiles = profile_numbers(labelled, groups, fields)
+        seen = {} if count_levels else values_at_least(labelled, {g: groups[g] for g in screened}, [f.name for f in fields if is_text(f.dataType)])
+        wanted: dict[object, list[str]] = {}
+        many: dict[object, list[str]] = {}
+        for g in screened:
+            if g not in profiles:
+                raise ValueError(f"no training rows in {g}")
+            p = profiles[g]
+            text = [f.name for f in fields if is_text(f.dataType) and not exceeds(p.missing[f.name], p.rows, self.max_missing)]
+            many[g] = [] if count_levels else [c for c in text if seen[g][c] >= self.below]
+            wanted[g] = [c for c in text if c not in many[g]]
+        found = profile_levels(labelled, groups, wanted, self.below)
+        screenings = {g: screen(profiles[g], found[g][0] | dict.fromkeys(many[g]), fields, self.max_missing, self.below) for g in screened}
+        return profiles, {g: found[g][1] for g in screened}, screenings
+
+    def fit_groups(self, labelled: DataFrame, groups: dict[object, Column], count_levels: bool = False) -> dict[object, FeatureFit]:
+        """Fit on each of several sets of rows, given by their conditions, in two jobs for all of them. Sets may overlap."""
+        profiles, levels, screenings = self._screened(labelled, groups, list(groups), count_levels)
+        return {g: fit_values(screenings[g], profiles[g], levels[g], self.key, self.target, self.variance_threshold,
+                              [self.key, self.target]) for g in groups}
+
+    def fit(self, labelled: DataFrame, cuts: SplitCuts, refit_side: str | None = None, count_levels: bool = True
+            ) -> dict[int, FeatureFit]:
         """Fit every repetition of ``cuts`` on its training rows, in two jobs for all of them.
 
         With ``refit_side='test'`` the screening is still decided on training rows, but fills,
         levels and the variance filter are refitted on the holdout rows themselves, which is
-        what the original flow did to its holdout.
+        what the original flow did to its holdout. ``count_levels`` counts the values of text columns that have
+        too many of them, which only reports need and which shuffles every distinct text.
         """
-        fields = self.feature_fields(labelled)
-        sides = ["train"] + ([refit_side] if refit_side else [])
-        groups = self._side_groups(cuts, sides)
-        profiles = profile_numbers(labelled, groups, fields)
-        text_fields = [f.name for f in fields if is_text(f.dataType)]
-        empty = GroupProfile()
-        screened_text: dict[object, list[str]] = {}
-        for r in cuts.reps:
-            p = profiles.get(f"{r}:train", empty)
-            if p.rows == 0:
-                raise ValueError(f"the training split of repetition {r} has no rows")
-            screened_text[f"{r}:train"] = [c for c in text_fields if not exceeds(p.missing[c], p.rows, self.max_missing)]
-        lv = profile_levels(labelled, groups, screened_text, self.below)
-        taken = [self.key, self.target]
-        fits: dict[int, FeatureFit] = {}
-        for r in cuts.reps:
-            tg = f"{r}:train"
-            counts, levels = lv.get(tg, ({}, {}))
-            sc = screen(profiles[tg], counts, fields, self.max_missing, self.below)
-            if refit_side is None:
-                fits[r] = fit_values(sc, profiles[tg], levels, self.key, self.target, self.variance_threshold, taken)
-            else:
-                tag = f"{r}:{refit_side}"
-                fits[r] = self._refit(labelled, groups, sc, profiles.get(tag, empty), tag, taken)
-        return fits
+        if refit_side is None:
+            fits = self.fit_groups(labelled, self._side_groups(cuts, ["train"]), count_levels)
+            return {r: fits[f"{r}:train"] for r in cuts.reps}
+        groups = self._side_groups(cuts, ["train", refit_side])
+        profiles, _, screenings = self._screened(labelled, groups, [f"{r}:train" for r in cuts.reps], count_levels)
+        return {r: self._refit(labelled, groups, screenings[f"{r}:train"], profiles.get(f"{r}:{refit_side}", GroupProfile()),
+                               f"{r}:{refit_side}", [self.key, self.target]) for r in cuts.reps}
 
     def _refit(self, frame: DataFrame, groups: dict[str, Column], sc: Screening, profile: GroupProfile,
                tag: str, taken: Sequence[str]) -> FeatureFit:

@@ -58,7 +58,7 @@ def listing_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every open listing, from the state that the stream keeps and the current fit on homes."""
-    _, _, _, fit = fit_homes(spark, tables_dir)
+    _, _, _, fit = fit_homes(spark, tables_dir, count_levels=False)
     latest = feed.open_listings(latest_listings(spark, tables_dir))
     return long_features(fit.transform(latest, with_target=False, key="listing_id"), "listing_id", None, fit.kept)
 

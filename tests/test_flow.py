@@ -133,3 +133,11 @@ def test_split_target_balance_matches_brute_force(spark, data_root):
     assert {k: int(v) for k, v in want.items()} == {k: int(v) for k, v in have.items()}
     shares = got.groupby(["rep", "side"])["share"].sum()
     assert all(abs(s - 1.0) < 1e-9 for s in shares)
+
+
+def test_free_text_is_left_out_of_the_level_count(fitted):
+    flow, lab, cuts, counted = fitted
+    quick = flow.fit(lab, cuts, count_levels=False)[0]
+    assert quick.kept == counted.kept and quick.variances == counted.variances and quick.text_fill == counted.text_fill
+    assert list(quick.screening.high_cardinality) == list(counted.screening.high_cardinality)
+    assert quick.screening.high_cardinality["remarks"] is None

@@ -204,3 +204,25 @@ def test_exact_medians_match_numpy(spark):
         want = float(np.median(values)) if len(values) else None
         assert got[c] == want or (want is not None and got[c] is not None and abs(got[c] - want) <= 1e-12 * abs(want)), c
     assert exact_medians(df.repartition(7), cols) == got
+
+
+def test_values_at_least_never_claims_too_many(spark):
+    from pyspark.sql import functions as F
+
+    from featurewright.operators.selection import low_cardinality_text, values_at_least
+
+    rows = [(i, f"text {i}", "ab"[i % 2], None, str(i % 12)) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, free string, two string, none string, dozen string")
+    seen = values_at_least(df, {"all": F.lit(True), "few": F.col("id") < 5}, df.columns[1:], rows=50)
+    assert seen["all"]["free"] >= 10 and seen["all"]["two"] == 2 and seen["all"]["none"] == 0
+    assert seen["few"] == {"free": 5, "two": 2, "none": 0, "dozen": 5}
+    assert low_cardinality_text(df, 10) == {"two": 2, "none": 0}
+
+
+def test_apply_split_keeps_one_side(spark):
+    from featurewright.operators.split import apply_split, shuffle_split
+
+    df = spark.createDataFrame([(i, i * 2) for i in range(50)], "id long, x long")
+    assignment = shuffle_split(df, "id", reps=(0, 1))
+    sides = [{tuple(r) for r in apply_split(df, assignment, "id", side, rep=1).collect()} for side in ("train", "test")]
+    assert [len(s) for s in sides] == [45, 5] and sides[0] | sides[1] == {(i, i * 2) for i in range(50)}
