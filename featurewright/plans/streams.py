@@ -19,7 +19,7 @@ from featurewright.sources import csv_exports as csv
 from featurewright.sources.tables import export_lines_path, listing_feed_path
 from featurewright.streaming import listing_feed as feed
 from featurewright.streaming.batch_log import BatchLog
-from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch
+from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch, loaded_records
 from featurewright.streaming.feature_changes import feature_changes
 from featurewright.streaming.snapshots import SnapshotTable
 from featurewright.workspace import run_folder, stable_folder
@@ -119,6 +119,5 @@ def ingest_export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled export lines read as a stream and loaded into the record table, resumably."""
     folder = stable_folder(spark, "ingest_export_stream", export_lines_path(tables_dir))
     stream = table_stream(spark, export_lines_path(tables_dir), LINE_SCHEMA)
-    sink = ingest_batch(folder, csv.LABELLED_PREFIX, csv.LABELLED_COLUMNS)
-    feed.run_until_caught_up(stream, f"{folder}/checkpoint", sink)
-    return spark.read.parquet(f"{folder}/table")
+    feed.run_until_caught_up(stream, f"{folder}/checkpoint", ingest_batch(folder, csv.LABELLED_PREFIX))
+    return loaded_records(spark, folder, csv.LABELLED_COLUMNS)

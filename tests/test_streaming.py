@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featurewright.sources import csv_exports as csv
 from featurewright.streaming import listing_feed as feed
 from featurewright.streaming.batch_log import BatchLog
-from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch
+from featurewright.streaming.export_ingest import LINE_SCHEMA, ingest_batch, loaded_records, quarantined_lines
 from featurewright.streaming.snapshots import SnapshotTable
 
 
@@ -73,15 +73,20 @@ def test_export_ingest_waits_for_headers_and_skips_loaded_records(spark):
     # Made-up export lines; the record lines of file b arrive before its header.
     first = [("exports/labelled/a.csv", 1, "id,x"), ("exports/labelled/a.csv", 2, "1,NA"),
              ("exports/labelled/b.csv", 2, "2,5"), ("exports/labelled/b.csv", 3, "1,NA")]
-    second = [("exports/labelled/b.csv", 1, "id,x"), ("exports/labelled/b.csv", 4, "3,1,9")]
+    # A file with a smaller name arrives last and has another text for a record that is already loaded.
+    second = [("exports/labelled/b.csv", 1, "id,x"), ("exports/labelled/b.csv", 4, "3,1,9"), ("exports/labelled/b.csv", 5, "4,b")]
+    third = [("exports/labelled/a0.csv", 1, "x,id"), ("exports/labelled/a0.csv", 2, "first,4"), ("exports/labelled/c.csv", 2, "9,c")]
     spark.createDataFrame(first, LINE_SCHEMA).write.parquet(f"{folder}/in/1")
-    sink = ingest_batch(f"{folder}/out", "exports/labelled/", ["id", "x"])
+    sink = ingest_batch(f"{folder}/out", "exports/labelled/")
     stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
     feed.run_until_caught_up(stream, f"{folder}/ck", sink)
-    spark.createDataFrame(second, LINE_SCHEMA).write.parquet(f"{folder}/in/2")
-    stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
-    feed.run_until_caught_up(stream, f"{folder}/ck", sink)
-    table = {r["id"]: r["x"] for r in spark.read.parquet(f"{folder}/out/table").collect()}
-    assert table == {1: None, 2: "5"}
-    bad = {(r["file_name"], r["line_no"], r["reason"]) for r in spark.read.parquet(f"{folder}/out/quarantine").collect()}
+    for name, rows in (("2", second), ("3", third)):
+        spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{folder}/in/{name}")
+        stream = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{folder}/in")
+        feed.run_until_caught_up(stream, f"{folder}/ck", sink)
+    table = {r["id"]: r["x"] for r in loaded_records(spark, f"{folder}/out", ["id", "x"]).collect()}
+    assert table == {1: None, 2: "5", 4: "first"}
+    bad = {(r["file_name"], r["line_no"], r["reason"]) for r in quarantined_lines(spark, f"{folder}/out").collect()}
     assert bad == {("exports/labelled/b.csv", 4, "field_count")}
+    sink(spark.createDataFrame(third, LINE_SCHEMA), 2)
+    assert loaded_records(spark, f"{folder}/out", ["id", "x"]).count() == 3
