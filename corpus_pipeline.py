@@ -1,12 +1,14 @@
 """From raw documents to token ids: filter, remove copies and near copies, mix the sources, encode.
 
 Every stage works on all rows that the stage before it kept and is written as a table before the next one
-starts, so a lost executor costs part of one stage.
+starts, so a lost executor costs part of one stage. ``documents`` has ``doc_id``, ``text`` and ``source``. Other columns are carried
+along unchanged, whatever their names, up to the encoding. Null and empty texts fail the quality rules, rows that repeat become
+one, very long texts are handled whole, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from featurewright.llm import copies, mixing, pieces, quality, similar
 from featurewright.llm.corpus import vocabulary
@@ -16,7 +18,7 @@ from featurewright.workspace import run_folder, write_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge_documents(docs, read_table(spark, sf_dir, "labels")).where("kept").select(*docs.columns)
+    return quality.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sources at their target weights: documents of small sources repeat, others are left out."""
-    return mixing.write_order(mixing.mix(docs)).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    return mixing.write_order(mixing.mix(rows)).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,8 +65,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every document the one that stays of its exact copies. The texts are read once."""
-    return copies.mark_copies(copies.save_digests(read_table(spark, tables_dir, "documents"))).select("doc_id", "keep_id", "group_size", "kept", copies.DIGEST)
+    """For every document the one that stays of its exact copies."""
+    return copies.list_copies(read_table(spark, tables_dir, "documents"))
 
 
 def found_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from featurewright.workspace import run_folder, write_table
 
+#: Shards that the mix is dealt out over.
+SHARDS = 64
 #: Blocks per source. A target is met to about half a block or better.
 BLOCKS = 1024
 #: No source, and so no document, is taken more often than this.
@@ -121,7 +123,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], shards: int, seed: int)
     return chosen.join(ends, "source_no").select("source", "block", "source_size", "target", shard.alias("shards")), len(sums)
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = 64, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHARDS, seed: int = 17) -> DataFrame:
     """Mark every row with what the mix takes of it.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. Sources go by code point, null last, and weigh
@@ -130,18 +132,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = 64,
     with those names are replaced. Rows that repeat a ``doc_id`` share its block and so its fate, and null
     ids share one block. The same rows and seed give the same mix. An empty table gives an empty table.
     """
-    sized = docs.drop("source_size", "target", "shards", "taken").withColumns({
-        "size": words(F.col("text")), "block": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")})
+    added = ["size", "source_size", "target", "shards", "taken"]
+    # Whole rows as one column, so that no column of the caller can clash with those used here.
+    sized = docs.select(words(F.col("text")).alias("size"), "source", F.struct("*").alias("row"),
+                        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block"))
     plan, n_sources = mix_plan(sized, weights, shards, seed)
     if n_sources <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     same = sized["source"].eqNullSafe(plan["source"]) & (sized["block"] == plan["block"])
-    return (sized.join(plan, same).drop(plan["source"], plan["block"]).drop("block")
-                 .withColumn("taken", F.col("size") * F.size("shards")))
+    return sized.join(plan, same).select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], sized["size"], "source_size",
+                                         "target", "shards", (sized["size"] * F.size("shards")).alias("taken"))
 
 
 def write_order(mixed: DataFrame, seed: int = 17) -> DataFrame:
-    """The rows of the mix, one per copy, dealt out by shard and shuffled inside each shard."""
+    """The rows of the mix, one per copy, dealt out by shard and shuffled inside each shard.
+
+    There are as many tasks as shuffle partitions; where those are more than the shards of :func:`mix`, several tasks share a shard.
+    """
+    tasks = max(1, int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions")) // SHARDS)
     copies = mixed.withColumn("shard", F.explode("shards"))
-    return (copies.repartition("shard")
+    return (copies.repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(tasks)))
                   .sortWithinPartitions("shard", F.xxhash64("doc_id", "shard", F.lit(seed))))

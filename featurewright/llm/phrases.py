@@ -197,7 +197,8 @@ def count_phrases(docs: DataFrame, group_suffixes: int = GROUP_SUFFIXES) -> Data
         large.append(over)
     total = tables[0].where("phrase = ''").agg(F.sum("count")).first()[0] or 0
     groups = max(total // group_suffixes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    tables.append(_deal(docs, large[:WORDS - 1], groups).groupBy("group").applyInArrow(_grow, COUNTS))
+    # A task for each group, so that what a task reads does not grow with the corpus.
+    tables.append(_deal(docs, large[:WORDS - 1], groups).repartition(groups, "group").groupBy("group").applyInArrow(_grow, COUNTS))
     found = tables[0]
     for table in tables[1:]:
         found = found.unionByName(table)

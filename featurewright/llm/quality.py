@@ -157,15 +157,8 @@ def counted(docs: DataFrame, judge: Callable[[np.ndarray], dict[str, np.ndarray]
     return docs.mapInArrow(count, schema)
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Add the counts of :data:`COUNTS`, ``base_failed`` and ``kept`` to the rows of ``docs``.
-
-    ``docs`` has ``doc_id`` and ``text`` (null: no words, so rejected), ``labels`` has ``doc_id`` and ``quality``
-    (1 good, 0 bad; null is ignored). ``base_failed`` marks what the fixed rules reject: under ``LEAST_WORDS``
-    words, or over ``MOST_REPEATED`` percent of them in repeated passages. ``kept`` is false for those and for
-    what the forest finds unusual. Without labels of both kinds the fixed rules decide alone. Columns of
-    ``docs`` named like an added one are replaced; repeated rows get the same answer.
-    """
+def fit_judge(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Callable[[np.ndarray], dict[str, np.ndarray]]:
+    """A function from rule counts to ``base_failed`` and ``kept``, learned from up to ``sample`` labelled rows."""
     some = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_good"))
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (counted(docs.select("doc_id", "text").join(F.broadcast(some), "doc_id"))
@@ -177,4 +170,29 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         unusual = forest.path_length(shares(counts)) < limit if forest else np.zeros(len(counts), bool)
         return {"base_failed": failed, "kept": ~failed & ~unusual}
 
-    return counted(docs, judge)
+    return judge
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Add the counts of :data:`COUNTS`, ``base_failed`` and ``kept`` to the rows of ``docs``.
+
+    ``docs`` has ``doc_id`` and ``text`` (null: no words, so rejected), ``labels`` has ``doc_id`` and ``quality``
+    (1 good, 0 bad; null is ignored). ``base_failed`` marks what the fixed rules reject: under ``LEAST_WORDS``
+    words, or over ``MOST_REPEATED`` percent of them in repeated passages. ``kept`` is false for those and for
+    what the forest finds unusual. Without labels of both kinds the fixed rules decide alone. Columns of
+    ``docs`` named like an added one are replaced; repeated rows get the same answer. Very long texts are read whole, and an
+    empty table gives an empty table.
+    """
+    return counted(docs, fit_judge(docs, labels, sample))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """The rows that :func:`judge_documents` marks as ``kept``, with all columns of ``docs`` as they are."""
+    judge = fit_judge(docs, labels, sample)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.array(list(map(count_rules, texts_of(batch["text"]))), np.int64).reshape(-1, len(COUNTS))
+            yield batch.filter(pa.array(judge(counts)["kept"]))
+
+    return docs.mapInArrow(keep, docs.schema)

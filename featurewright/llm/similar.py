@@ -97,8 +97,8 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
     Two documents link when their sets of word shingles overlap by ``percent`` of the union or more. ``docs`` has ``doc_id`` and
-    ``text``; other columns are ignored. A null or empty text has no shingle and no link. A null ``doc_id`` never
-    names a component unless it has no other member. An empty table gives an empty table.
+    ``text``; other columns are ignored. A null or empty text has no shingle and no link. A row with a null ``doc_id``
+    has the component of the rows with an equal set, and null if no other has one. An empty table gives an empty table.
     """
     spark = docs.sparkSession
 

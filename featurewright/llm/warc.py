@@ -28,7 +28,7 @@ from featurewright.workspace import run_folder, write_table
 LEAST_REVISIT = 100
 #: A task starts a new archive beyond this size.
 ARCHIVE_BYTES = 1_000_000_000
-#: The dictionary, and the sample of pages it is made from: so many pages, picked by a hash of their ids, and bytes of each.
+#: The dictionary, and the sample of pages it is made from: about so many pages, picked by a hash of their ids, and bytes of each.
 DICTIONARY_BYTES, SAMPLE_PAGES, SAMPLE_BYTES = 65_536, 400, 16_384
 
 DICTIONARY_FRAME = 0x184D2A5D.to_bytes(4, "little")
@@ -147,9 +147,10 @@ class ArchiveWriter:
 
 def train_dictionary(rows: DataFrame) -> bytes | None:
     """A dictionary from a sample of the payloads; none if there are too few of them. It changes sizes, never contents."""
-    sample = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select(F.substring("payload", 1, SAMPLE_BYTES)).collect()
+    nth = max(1, rows.count() // SAMPLE_PAGES)
+    sample = rows.where(F.pmod(F.xxhash64("page_id"), F.lit(nth)) == 0).select(F.substring("payload", 1, SAMPLE_BYTES)).limit(2 * SAMPLE_PAGES)
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r[0]) for r in sample if r[0]]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r[0]) for r in sample.collect() if r[0]]).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return None
 
