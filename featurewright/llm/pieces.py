@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from featurewright.llm.words import WordResults
+from featurewright.llm.words import WordResults, release_memory
 
 BLANK = "▁"
 #: A symbol takes 21 bits of a pair's key, and a piece 21 bits below its rank.
@@ -207,6 +207,7 @@ def encode_documents(docs: DataFrame, model_path: str, keep: Sequence[str] = ("i
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(length, pa.int64()),
                 "ids_sha256": pa.array(of_ids, pa.string()), "decoded_sha256": pa.array(of_text, pa.string())} | {
                 name: pa.array(values, pa.binary() if name == "ids" else pa.string()) for name, values in held.items()})
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(encode, ", ".join([
         f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", *(f"{n} {t}" for n, t in wide.items())]))

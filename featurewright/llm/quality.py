@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from featurewright.llm.words import texts_of
+from featurewright.llm.words import release_memory, texts_of
 
 #: Most labelled rows that the forest and its limit are fitted on.
 SAMPLE = 20_000
@@ -194,5 +194,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataF
         for batch in batches:
             counts = np.array(list(map(count_rules, texts_of(batch["text"]))), np.int64).reshape(-1, len(COUNTS))
             yield batch.filter(pa.array(judge(counts)["kept"]))
+        release_memory()
 
     return docs.mapInArrow(keep, docs.schema)

@@ -81,3 +81,8 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
         out *= MULTIPLIER
         out += words[k:k + n]
     return out
+
+
+def release_memory() -> None:
+    """Return memory that Arrow keeps but does not use. Python workers live on after a task, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
