@@ -23,6 +23,7 @@ from featurewright.operators.quality import (
 from featurewright.operators.selection import (
     constant_columns, correlated_pairs, exceeds, missing_counts, numeric_variances,
 )
+from featurewright.operators.target_means import TargetMeans
 from featurewright.plans.prepare import FeatureFit, FeatureFlow, long_features, profile_numbers, validate_key
 from featurewright.sources.tables import KEY, TARGET, homes, homes_to_price
 from featurewright.workspace import run_folder, write_table
@@ -414,3 +415,29 @@ def rep_feature_counts(spark: SparkSession, tables_dir: str, reps: int = 5) -> D
         rows.append((r, fit.rows, cuts.n_test, fit.screening.dropped, before, before - len(fit.kept), len(fit.kept)))
     return spark.createDataFrame(rows, "rep int, train_rows bigint, holdout_rows bigint, dropped_screening bigint, "
                                        "before_variance bigint, removed_by_variance bigint, remaining bigint")
+
+
+def encode_text_by_price(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
+    """Turn the text columns with too many values to encode, all but the free text, into mean log prices: ``(role, id, column_name, value)``.
+
+    Relisted copies share a fold, so no sale reveals the price of its copy. The training, holdout and scoring tables are written wide, with the
+    new features beside the kept ones.
+    """
+    out = run_folder(spark, "encode_text_by_price")
+    flow, lab, cuts, fit = fit_homes(spark, tables_dir, count_levels=False)
+    columns = [c for c in fit.screening.high_cardinality if c != FREE_TEXT]
+    copies = write_table(duplicate_rows(homes(spark, tables_dir), KEY).select(KEY, "group_id"), f"{out}/copies")
+    train = flow.side(lab, cuts, "train").join(copies, KEY, "left")
+    fold = F.pmod(F.coalesce("group_id", KEY), F.lit(folds)).cast("int")
+    y = col_of(flow.target)
+    means = TargetMeans(train.where(F.abs(y) < float("inf")), columns, y, fold, folds)
+    names = means.names([*lab.columns, *fit.before_variance])
+    found = None
+    for role, rows, own in (("train", train, fold), ("holdout", flow.side(lab, cuts, "test"), None),
+                            ("unpriced", flow.scoring(homes_to_price(spark, tables_dir)), None)):
+        wide = write_table(fit.transform(means.transform(rows, names, own), keep=names), f"{out}/{role}")
+        pairs = [F.struct(F.lit(c).alias("column_name"), col_of(n).alias("value")) for c, n in zip(columns, names)]
+        pairs = F.array(*pairs) if pairs else F.array().cast("array<struct<column_name:string,value:double>>")
+        long = wide.select(F.lit(role).alias("role"), KEY, F.inline(pairs))
+        found = long if found is None else found.unionByName(long)
+    return found
