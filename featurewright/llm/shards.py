@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from featurewright.llm.words import WordResults, texts_of
+from featurewright.llm.words import RUN_CHARS, WordResults, runs, texts_of
 from featurewright.workspace import run_folder, write_table
 
 #: Bits between two stored counts.
 BLOCK = 512
+#: A word of Latin letters (not İ, whose small form holds a mark), and the ASCII marks that may follow.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-/:-@\[-`{-~]*)")
 
 SHARD = ("shard int, n_tokens long, doc_ids binary, doc_tokens binary, width int, "
          "planes array<binary>, zeros array<long>, counts array<binary>")
@@ -45,8 +50,10 @@ class WaveletMatrix:
             planes.append(plane)
             ones = np.bitwise_count(plane).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.uint32)
             counts.append(np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32))
-            ids = np.concatenate([ids[~bit], ids[bit]])
-            zeros.append(len(ids) - int(bit.sum()))
+            # Several times as fast as ids[bit] where set and unset bits alternate.
+            unset = np.compress(~bit, ids)
+            zeros.append(len(unset))
+            ids = np.concatenate([unset, np.compress(bit, ids)])
         return cls(len(ids), planes, zeros, counts)
 
     def _ones(self, level: int, at: int) -> int:
@@ -112,8 +119,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             above = np.empty_like(value)
-            above[~bit] = value[:self.zeros[level]]
-            above[bit] = value[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~bit)] = value[:self.zeros[level]]
+            above[np.flatnonzero(bit)] = value[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
             value = above
         return value
 
@@ -140,36 +147,51 @@ class WordTokenizer:
         #: Whether an id ends a run of letters or of marks; never, if the vocabulary does not tell.
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.has_ends = bool(self.ends.any())
         self.words = WordResults(self._encode_words)
 
-    def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        batch = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        batch = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return (np.array(e.ids, self.dtype).tobytes() for e in batch)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of distinct words. Plain ones, letters with marks behind them, are encoded many at a time and cut
-        where a token ends the letters or the marks; a batch that does not cut as expected goes word by word."""
-        texts = [w.decode() for w in words]
-        letters = [t.rstrip(".,;:!?") for t in texts]
-        plain = [i for i, own in enumerate(letters) if own.isalpha()] if self.ends.any() else []
-        found: dict[int, bytes] = {}
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words. Those of letters alone are encoded many at a time and cut where a token
+        ends a word; a batch that does not cut as expected goes word by word."""
+        plain = [w for w in words if w.isalpha()] if self.has_ends else []
+        found: dict[str, bytes] = {}
         groups = [plain[start:start + 1000] for start in range(0, len(plain), 1000)]
-        joined = [" ".join([texts[i] for i in own]).encode() for own in groups]
-        for own, flat in zip(groups, self._encode(joined)):
-            ids = np.frombuffer(flat, self.dtype)
-            last = np.cumsum([1 + (letters[i] != texts[i]) for i in own]) - 1
-            ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == last[-1] + 1:
-                cuts = (ends[last] * self.dtype.itemsize).tolist()
+        for own, flat in zip(groups, self._encode([" ".join(g) for g in groups])):
+            ends = np.flatnonzero(self.ends[np.frombuffer(flat, self.dtype)]) + 1
+            if len(ends) == len(own):
+                cuts = (ends * self.dtype.itemsize).tolist()
                 found.update(zip(own, [flat[a:b] for a, b in zip([0, *cuts], cuts)]))
-        rest = [i for i in range(len(words)) if i not in found]
-        found.update(zip(rest, self._encode([words[i] for i in rest])))
-        return [found[i] for i in range(len(words))]
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, self._encode(rest)))
+        return [found[w] for w in words]
+
+    def _parts(self, words: list[str]) -> tuple[list[str], list[str]]:
+        """Latin letters and the ASCII marks behind them, which are encoded apart; any other word whole."""
+        if not self.has_ends:
+            return words, [""] * len(words)
+        matches = map(LETTERS_AND_MARKS.fullmatch, words)
+        parts = [m.groups() if m else (w, "") for m, w in zip(matches, words)]
+        return [a for a, _ in parts], [b for _, b in parts]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self.by_word:
-            return map(b"".join, self.words.of_texts(texts, bytes.split))
-        return self._encode(texts)
+        if not self.by_word:
+            yield from self._encode([t.decode() for t in texts])
+            return
+        for run in runs(texts, 8 * RUN_CHARS):
+            # Arrow numbers the distinct words and puts their ids together again, so Python sees each word of a run once.
+            words = pc.ascii_split_whitespace(pa.array(run, pa.large_string()))
+            numbered = words.flatten().dictionary_encode()
+            letters, marks = self._parts(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+            known = self.words.learn({*letters, *marks}).__getitem__
+            ids = pa.array(list(map(add, map(known, letters), map(known, marks))), pa.large_binary()).take(numbered.indices)
+            _, starts, data = ids.buffers()
+            cuts = np.frombuffer(starts, np.int64)[words.offsets.to_numpy()].tolist()
+            data = memoryview(data or b"")
+            yield from (data[a:b].tobytes() for a, b in zip(cuts, cuts[1:]))
 
 
 @lru_cache(maxsize=2)

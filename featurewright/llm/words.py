@@ -42,20 +42,23 @@ class WordResults:
     def __init__(self, compute: Callable[[list], Iterable], limit: int = 500_000):
         self.compute, self.limit, self.known, self.before = compute, limit, {}, {}
 
+    def learn(self, distinct: set) -> dict:
+        """The memory, after adding the results of those words that it lacks."""
+        if len(self.known) + len(distinct) > self.limit:
+            self.known, self.before = {}, self.known
+        unseen = [w for w in distinct if w not in self.known]
+        if self.before:
+            self.known.update({w: self.before[w] for w in unseen if w in self.before})
+            unseen = [w for w in unseen if w not in self.before]
+        if unseen:
+            self.known.update(zip(unseen, self.compute(unseen), strict=True))
+        return self.known
+
     def of_texts(self, texts: list, split: Callable[[Hashable], list]) -> Iterator[list]:
         """For each text the results of its words, in order."""
         for run in runs(texts):
             words = [split(text) for text in run]
-            distinct = set().union(*words)
-            if len(self.known) + len(distinct) > self.limit:
-                self.known, self.before = {}, self.known
-            unseen = [w for w in distinct if w not in self.known]
-            if self.before:
-                self.known.update({w: self.before[w] for w in unseen if w in self.before})
-                unseen = [w for w in unseen if w not in self.before]
-            if unseen:
-                self.known.update(zip(unseen, self.compute(unseen), strict=True))
-            result = self.known.__getitem__
+            result = self.learn(set().union(*words)).__getitem__
             for own in words:
                 yield list(map(result, own))
 
