@@ -226,6 +226,17 @@ class FeatureFit:
     def before_variance(self) -> list[str]:
         return self.screening.numeric + [i.name for i in self.indicators]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that :meth:`transform` needs besides the key."""
+        return self.screening.numeric + self.screening.text
+
+    @property
+    def sources(self) -> list[str]:
+        """The columns that the kept features are made from, each once."""
+        columns = {i.name: i.column for i in self.indicators}
+        return list(dict.fromkeys(columns.get(name, name) for name in self.kept))
+
     def feature_expressions(self) -> list[Column]:
         by_name = {i.name: i for i in self.indicators}
         exprs = []
@@ -243,9 +254,8 @@ class FeatureFit:
     def check_columns(self, df: DataFrame) -> None:
         """Fail unless ``df`` has every source column of the kept features with its fitted type."""
         types = {f.name: f.dataType for f in df.schema.fields}
-        sources = self.screening.numeric + self.screening.text
         problems = []
-        for c in sources:
+        for c in self.inputs:
             if c not in types:
                 problems.append(f"{c} is missing")
             elif types[c] != self.screening.types[c]:

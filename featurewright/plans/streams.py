@@ -8,10 +8,13 @@ already processed are not processed twice and nothing is lost.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featurewright.operators.drift import add_counts, drift, value_counts
 from featurewright.plans.homes import fit_homes
 from featurewright.plans.model import PREDICTION, load_price_model, train_on_homes
 from featurewright.plans.prepare import long_features
@@ -43,30 +46,34 @@ def _feature_columns(spark: SparkSession, tables_dir: str) -> list[str]:
     return cols[cols.index("received_at") + 1:]
 
 
-def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest event of every listing with its features, brought up to date from the feed."""
-    folder = stable_folder(spark, "listing_state", listing_feed_path(tables_dir))
+def latest_listings(spark: SparkSession, tables_dir: str, job: str, columns: Sequence[str]) -> DataFrame:
+    """The latest event of every listing with the given columns, brought up to date from the feed.
+
+    Each job keeps a state of its own, so that jobs can run at the same time and store only what they use.
+    """
+    columns = list(dict.fromkeys([*feed.EVENT_COLUMNS, *columns]))
+    folder = stable_folder(spark, job, listing_feed_path(tables_dir), *columns)
     state = BatchLog(spark, f"{folder}/latest")
-    feed.run_until_caught_up(_feed(spark, tables_dir), f"{folder}/checkpoint", feed.upsert_latest(state))
+    feed.run_until_caught_up(_feed(spark, tables_dir).select(*columns), f"{folder}/checkpoint", feed.upsert_latest(state))
     return feed.current_state(state)
 
 
 def listing_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of every listing, upserted by ``listing_id`` from the feed stream."""
-    return latest_listings(spark, tables_dir).select(*feed.EVENT_COLUMNS)
+    return latest_listings(spark, tables_dir, "listing_stream_latest", []).select(*feed.EVENT_COLUMNS)
 
 
 def score_listing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features of every open listing, from the state that the stream keeps and the current fit on homes."""
     _, _, _, fit = fit_homes(spark, tables_dir, count_levels=False)
-    latest = feed.open_listings(latest_listings(spark, tables_dir))
+    latest = feed.open_listings(latest_listings(spark, tables_dir, "score_listing_stream", fit.inputs))
     return long_features(fit.transform(latest, with_target=False, key="listing_id"), "listing_id", None, fit.kept)
 
 
 def price_open_listings(spark: SparkSession, tables_dir: str, saved: str) -> DataFrame:
     """``(listing_id, event_id, sale_price)`` of every open listing, from the feature fit and model saved in a folder."""
     fit, model = load_price_model(spark, saved)
-    latest = feed.open_listings(latest_listings(spark, tables_dir))
+    latest = feed.open_listings(latest_listings(spark, tables_dir, "price_listing_stream", fit.inputs))
     wide = fit.transform(latest, with_target=False, key="listing_id", keep=["event_id"])
     return model.transform(wide).select("listing_id", "event_id", F.exp(PREDICTION).alias("sale_price"))
 
@@ -91,6 +98,31 @@ def listing_stream_feature_changes(spark: SparkSession, tables_dir: str) -> Data
     return feature_changes(events.read(), table.columns[table.columns.index("received_at") + 1:])
 
 
+def listing_stream_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far newly listed homes differ from the training rows, per month and source column of the kept features.
+
+    The stream keeps counts per value, which each batch adds to. They belong to the columns that the fit uses: if
+    a later fit uses others, the feed is read again from its start.
+    """
+    flow, labelled, cuts, fit = fit_homes(spark, tables_dir, count_levels=False)
+    stream = _feed(spark, tables_dir)
+    fit.check_columns(stream)
+    columns = fit.sources
+    folder = stable_folder(spark, "listing_stream_drift", listing_feed_path(tables_dir), *columns)
+    counts = BatchLog(spark, f"{folder}/counts")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        counts.append(value_counts(batch, columns, by=["month"]), batch_id)
+        counts.merge(add_counts)
+
+    month = F.trunc(feed.utc_date("event_time", stream.schema["event_time"].dataType), "month")
+    listed = stream.where("action = 'listed'").select("event_id", month.alias("month"), *columns).dropDuplicates(["event_id"])
+    feed.run_until_caught_up(listed, f"{folder}/checkpoint", count_batch)
+    base = value_counts(flow.side(labelled, cuts, "train"), columns)
+    return drift(add_counts(counts.read()), base, "month").withColumnsRenamed(
+        {"rows": "listings", "base_missing_share": "train_missing_share"})
+
+
 def listing_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = stable_folder(spark, "listing_stream_daily_counts", listing_feed_path(tables_dir))
     result = SnapshotTable(spark, f"{folder}/counts")

@@ -60,5 +60,5 @@ def test_saved_model_prices_open_listings(spark, data_root):
     assert model.load_price_model(spark, saved)[0] == trained.fit
     first, again = ({r.listing_id: r.sale_price for r in streams.price_open_listings(spark, tables, saved).collect()} for _ in range(2))
     assert first == again and all(0 < p < float("inf") for p in first.values())
-    latest = streams.latest_listings(spark, tables)
+    latest = streams.listing_stream_latest(spark, tables)
     assert first.keys() == {r.listing_id for r in latest.where("action <> 'withdrawn'").collect()}
