@@ -3,8 +3,8 @@
 Documents are dealt into parts by a hash of ``doc_id``. A part asks about each of its distinct keys once, in one
 sorted array per bucket of keys; the bucket sees what all parts sent and answers every part in the same order. So a
 key that a third of all documents share reaches its bucket once per part, never once per document, and
-what travels is a few bytes per distinct key instead of a row. A part and a bucket are each worked on in one task;
-their number grows with ``spark.sql.shuffle.partitions``, which keeps them bounded.
+what travels is a few bytes per distinct key instead of a row. A part and a bucket are each worked on at once in one
+task; their number grows with the texts, so neither outgrows a task.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, functions as F
 from featurewright.llm.words import texts_of
 
 ANSWERS = "part int, bucket int, answer binary"
+#: Bytes of text that a part holds on average at most. A task takes several times as much memory.
+PART_BYTES = 256 * 1024 ** 2
 
 
 def in_parts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``doc_id`` and ``text`` with the part each document belongs to, and the number of buckets: as many as
+    """``doc_id`` and ``text`` with the part each document belongs to, and the number of buckets: at least as many as
     shuffle partitions, and half as many as parts, since a bucket holds less than the texts of a part."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-held // (2 * PART_BYTES)))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(2 * buckets)).cast("int")
     return docs.select(part.alias("part"), "doc_id", "text"), buckets
 

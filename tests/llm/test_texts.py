@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from featurewright.llm import copies, mixing, ngrams, passages, pieces, quality, shards, similar, wordpiece
+from featurewright.llm import copies, exchange, mixing, ngrams, passages, pieces, quality, shards, similar, wordpiece
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -137,12 +137,20 @@ def test_near_duplicates(docs, rows, empty):
     assert similar.link_similar(empty).count() == 0
 
 
-def test_base_scores_and_held_out_gain(docs, rows, empty):
+def test_scores_match_brute_force(docs, rows, empty):
     found = by_id(ngrams.score_documents(docs))
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t, *_ in rows}
     count = Counter(w for i, t, *_ in rows if not ngrams.held_out(i) for w in tokens[i])
     total = sum(count.values())
+    before = {i: ["<start>", *own[:-1]] for i, own in tokens.items()}
+    trained = [i for i, *_ in rows if not ngrams.held_out(i)]
+    pairs = Counter(p for i in trained for p in zip(before[i], tokens[i]))
+    context = Counter(w for i in trained for w in before[i])
     for doc_id, own in found.items():
+        share = {w: (count[w] + 0.1) / (total + 0.1 * (len(count) + 1)) for w in tokens[doc_id]}
+        score = sum(math.log10((pairs[v, w] + ngrams.PRIOR * share[w]) / (context[v] + ngrams.PRIOR))
+                    for v, w in zip(before[doc_id], tokens[doc_id]))
+        assert math.isclose(own["score"], score, rel_tol=1e-9)
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in tokens[doc_id])
         assert math.isclose(own["base_score"], base, rel_tol=1e-9)
         assert (own["n_tokens"], own["train_tokens"]) == (len(tokens[doc_id]), total)
@@ -150,6 +158,29 @@ def test_base_scores_and_held_out_gain(docs, rows, empty):
     assert ngrams.score_documents(empty).count() == 0
 
 
+def test_held_out_texts_score_better_than_word_by_word(spark):
+    # Made-up texts in which each word mostly tells the next one.
+    r = random.Random(6)
+    texts = []
+    for i in range(400):
+        words = [r.randrange(20)]
+        while len(words) < 60:
+            words.append((words[-1] * 7 + 3) % 20 if r.random() < 0.8 else r.randrange(20))
+        texts.append((i, " ".join(f"w{w}" for w in words)))
+    held_out = ngrams.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).where("held_out").collect()
+    assert len(held_out) > 20 and all(d["score"] > 0.8 * d["base_score"] for d in held_out)
+
+
+def test_results_do_not_depend_on_the_number_of_parts(docs, monkeypatch):
+    jobs = [ngrams.score_documents, passages.remove_repeats, similar.link_similar]
+    few = [sorted(map(repr, job(docs).collect())) for job in jobs]
+    monkeypatch.setattr(exchange, "PART_BYTES", 3000)
+    assert exchange.in_parts(docs)[1] > 8
+    for job, rows in zip(jobs, few):
+        for a, b in zip(sorted(map(repr, job(docs).collect())), rows, strict=True):
+            assert a == b
+
+
 def test_next_word_probabilities_sum_to_one():
     share = np.array([0.5, 0.3, 0.2])
     seen, context = np.array([[3, 1, 0], [0, 0, 2], [0, 0, 0], [1, 0, 0]]), np.array([4, 2, 0, 1])
