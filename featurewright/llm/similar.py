@@ -87,10 +87,29 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def may_be_similar(percent: int) -> Column:
-    """Whether two sets can reach the similarity, from their sizes and the places of their first shared shingle."""
-    most = 1 + F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) - 1
-    return (100 + percent) * most >= percent * (F.col("x.size") + F.col("y.size"))
+def enough(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared`` shingles."""
+    return (100 + percent) * shared >= percent * sizes
+
+
+def group_pairs(places: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``g``, ``h`` of groups in different components whose members can be similar.
+
+    ``places`` has a row per group and prefix shingle, ``groups`` the size and prefix of each group. The smaller of two similar
+    sets has a shared shingle so early in its order that common shingles, which come late, mostly find no partner here. Then whole
+    prefixes are compared: two sets share at most what their prefixes share and what follows the prefix of one of them.
+    """
+    early = places.where(enough(F.col("size") - F.col("place"), 2 * F.col("size"), percent))
+    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    one_component = (F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high")) & (F.col("x.low") == F.col("y.low"))
+    ordered = (F.col("y.size") < F.col("x.size")) | ((F.col("y.size") == F.col("x.size")) & (F.col("y.group") < F.col("x.group")))
+    pairs = (early.alias("y").join(places.alias("x"), "shingle")
+                  .where(ordered & enough(left, F.col("x.size") + F.col("y.size"), percent) & ~one_component)
+                  .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct())
+    later = F.ceil(F.col("size") * percent / 100) - 1
+    x, y = (groups.select(F.col("group").alias(g), F.struct("prefix", "size", later.alias("later")).alias(name)) for g, name in (("g", "x"), ("h", "y")))
+    shared = F.size(F.array_intersect("x.prefix", "y.prefix")) + F.greatest("x.later", "y.later")
+    return pairs.join(x, "g").join(y, "h").where(enough(shared, F.col("x.size") + F.col("y.size"), percent)).select("g", "h")
 
 
 def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -135,12 +154,12 @@ def link_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spread = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_places = places.join(spread, "group")
     mixed = open_places.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l <> h").select("shingle")
-    open_places = open_places.join(mixed, "shingle")
-    pairs = (open_places.alias("x").join(open_places.alias("y"), "shingle")
-             .where((F.col("x.group") < F.col("y.group")) & may_be_similar(percent)
-                    & ~((F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high")) & (F.col("x.low") == F.col("y.low"))))
-             .select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
-             .unionByName(spread.where("low <> high").select(F.col("group").alias("g"), F.col("group").alias("h"))))
+    # Written first, so that Spark can split a shingle that very many groups have.
+    open_places = save(open_places.join(mixed, "shingle"), "open")
+    sized = groups.select("group", "alone", "prefix", F.col("c.size").alias("size"))
+    inside = sized.where(enough(F.col("size") - F.col("alone"), 2 * F.col("size"), percent))
+    pairs = group_pairs(open_places, sized, percent).unionByName(
+        spread.where("low <> high").join(inside, "group").select(F.col("group").alias("g"), F.col("group").alias("h")))
     x, y = (placed.select(F.col("group").alias(g), F.col("node").alias(n), F.col("component").alias(c))
             for g, n, c in (("g", "m", "cm"), ("h", "n", "cn")))
     rest = (pairs.join(x, "g").join(y, "h").where("cm <> cn")

@@ -137,6 +137,28 @@ def test_near_duplicates(docs, rows, empty):
     assert similar.link_similar(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_of_shared_passages(spark):
+    # Made-up letters: every passage occurs in very many of them, and few are alike as a whole.
+    r = random.Random(12)
+    passages_ = [[f"p{p}w{k}" for k in range(r.randint(4, 14))] for p in range(6)]
+    texts = []
+    for _ in range(500):
+        words = [w for p in r.choices(passages_, k=r.randint(2, 5)) for w in p]
+        for _ in range(r.choice([0, 0, 1])):
+            words[r.randrange(len(words))] = f"new{r.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for w in map(str.split, texts)]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group, before = list(range(len(sets))), None
+    while group != before:
+        before = list(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    found = by_id(similar.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(len(texts))] == group
+    assert 100 < len(set(group)) < 450
+
+
 def test_scores_match_brute_force(docs, rows, empty):
     found = by_id(ngrams.score_documents(docs))
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t, *_ in rows}
