@@ -9,6 +9,9 @@ shuffled inside their shard.
 
 What a row's copies and shards are follows from its source and block alone. That plan has at most
 ``BLOCKS`` small rows per source, so the texts are not shuffled to find them.
+
+A source may be as small as a web host. Sources stay in Spark, and beyond ``GROUPS`` of them, several share
+one quota in the splitting tree and one random order.
 """
 
 from __future__ import annotations
@@ -27,30 +30,43 @@ SHARDS = 64
 BLOCKS = 1024
 #: No source, and so no document, is taken more often than this.
 REPEATS = 3
+#: Quotas that the splitting tree deals out on the driver, at most.
+GROUPS = 1024
 #: Up to so many sources the plan (at most 12 MB) is broadcast; beyond, Spark chooses the join.
 BROADCAST_SOURCES = 256
 
-_CHOSEN = "source_no int, source string, block int, source_size long, target double, nth array<long>"
+_CHOSEN = "group_no int, source string, block int, source_size long, target double, nth array<long>"
 
 
 def words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def targets(sizes: Sequence[int], weights: Sequence[float], repeats: int = REPEATS) -> list[float]:
-    """Shares of the whole size by weight; a source stops at ``repeats`` times its size and the
+def numbered_sources(blocks: DataFrame) -> DataFrame:
+    """``source``, its size ``source_size`` and its place ``source_no`` by code point, null last."""
+    sums = blocks.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.col("source").asc_nulls_last())
+    rows = sums.rdd.zipWithIndex().map(lambda x: (x[0][0], x[0][1], x[1]))
+    return blocks.sparkSession.createDataFrame(rows, "source string, source_size long, source_no long")
+
+
+def with_targets(sources: DataFrame, weights: Sequence[float], repeats: int = REPEATS) -> DataFrame:
+    """Add ``target``, each source's share of the whole size by weight; a source stops at ``repeats`` times its size and the
     others share the excess by weight, until none is above."""
-    size, weight = np.asarray(sizes, float), np.asarray(weights, float)
-    most, out, free = repeats * size, np.zeros(len(size)), np.ones(len(size), bool)
-    while free.any():
-        share = (size.sum() - out[~free].sum()) * weight / weight[free].sum()
-        above = free & (share > most)
-        if not above.any():
-            out[free] = share[free]
-            break
-        out[above] = most[above]
-        free &= ~above
-    return out.tolist()
+    turn = (F.col("source_no") % len(weights)).cast("int")
+    weight, most = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn), repeats * F.col("source_size").cast("double")
+    rest, free, n_above = 0.0, 1.0, -1
+    while True:
+        share = F.lit(rest) * weight / F.lit(free)
+        above = share > most
+        turns = sources.groupBy(turn.alias("turn")).agg(
+            F.sum("source_size").alias("size"), F.sum(F.when(above, F.col("source_size")).otherwise(0)).alias("above_size"),
+            F.count_if(above).alias("n_above"), F.count_if(~above).alias("n_free")).collect()
+        now = sum(t["n_above"] for t in turns)
+        if now == n_above:
+            return sources.withColumn("target", F.when(above, most).otherwise(share))
+        n_above = now
+        rest = float(sum(t["size"] - repeats * t["above_size"] for t in turns))
+        free = sum(t["n_free"] * weights[t["turn"]] for t in sorted(turns)) or 1.0
 
 
 def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
@@ -72,10 +88,9 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
     return out
 
 
-def choose_blocks(blocks: pd.DataFrame, target: float, seed: int) -> pd.DataFrame:
-    """For each block of one source the places of its copies in the source's random order."""
-    random = np.random.Generator(np.random.PCG64(seed))
-    size, total = blocks["size"].to_numpy(), int(blocks["size"].sum())
+def count_copies(size: np.ndarray, target: float, random: np.random.Generator) -> np.ndarray:
+    """How often each block of one source is taken, so that the sizes add up to about ``target``."""
+    total = int(size.sum())
     whole = min(REPEATS, int(target // total)) if total else 1
     left = target - whole * total
     copies = np.full(len(size), whole)
@@ -88,39 +103,43 @@ def choose_blocks(blocks: pd.DataFrame, target: float, seed: int) -> pd.DataFram
         rest = [i for i in order if copies[i] == whole and size[i]]
         if rest and size[nearest := min(rest, key=lambda i: size[i])] < 2 * left:
             copies[nearest] += 1
-    place = random.permutation(int(copies.sum()))
-    nth = np.split(place, np.cumsum(copies)[:-1])
-    return blocks.assign(nth=[x.tolist() for x in nth])[["source_no", "source", "block", "source_size", "target", "nth"]]
+    return copies
+
+
+def choose_blocks(blocks: pd.DataFrame, seed: int) -> pd.DataFrame:
+    """For each block of a group of sources the places of its copies in the group's random order."""
+    random = np.random.Generator(np.random.PCG64(seed))
+    blocks = blocks.sort_values(["source_no", "block"])
+    copies = np.concatenate([count_copies(own["size"].to_numpy(), own["target"].iloc[0], random)
+                             for _, own in blocks.groupby("source_no")])
+    nth = np.split(random.permutation(int(copies.sum())), np.cumsum(copies)[:-1])
+    return blocks.assign(nth=[x.tolist() for x in nth])[["group_no", "source", "block", "source_size", "target", "nth"]]
 
 
 def mix_plan(docs: DataFrame, weights: Sequence[float], shards: int, seed: int) -> tuple[DataFrame, int]:
     """For each source and block the shards that get a copy of it, and the number of sources.
 
-    Only a few numbers per source reach the driver; blocks and copies stay in Spark.
+    Only sums per weight and per group reach the driver; sources, blocks and copies stay in Spark.
     """
     spark = docs.sparkSession
     blocks = write_table(docs.groupBy("source", "block").agg(F.sum("size").alias("size")),
                          run_folder(spark, "mix_blocks"))
-    sums = sorted(((r["source"], r["size"]) for r in blocks.groupBy("source").agg(F.sum("size").alias("size")).collect()),
-                  key=lambda x: (x[0] is None, (x[0] or "").encode()))
-    aims = targets([n for _, n in sums], [weights[i % len(weights)] for i in range(len(sums))])
-    sources = spark.createDataFrame(
-        [(name, i, size, aim) for i, ((name, size), aim) in enumerate(zip(sums, aims, strict=True))],
-        "source string, source_no int, source_size long, target double")
+    sources = write_table(numbered_sources(blocks), run_folder(spark, "mix_sources"))
+    n_sources = sources.count()
+    sources = with_targets(sources, weights).withColumn("group_no", (F.col("source_no") % GROUPS).cast("int"))
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
-        first = group.iloc[0]
-        return choose_blocks(group.sort_values("block"), first["target"], seed + 1 + int(first["source_no"]))
+        return choose_blocks(group, seed + 1 + int(group["group_no"].iloc[0]))
 
     chosen = (blocks.join(sources, blocks["source"].eqNullSafe(sources["source"])).drop(sources["source"])
-                    .groupBy("source_no").applyInPandas(choose, _CHOSEN))
+                    .groupBy("group_no").applyInPandas(choose, _CHOSEN))
     chosen = write_table(chosen, run_folder(spark, "mix_copies"))
-    copies = dict(chosen.groupBy("source_no").agg(F.sum(F.size("nth"))).collect())
-    quotas = split_quotas([copies.get(i, 0) for i in range(len(sums))], shards, seed)
+    copies = dict(chosen.groupBy("group_no").agg(F.sum(F.size("nth"))).collect())
+    quotas = split_quotas([copies.get(i, 0) for i in range(min(n_sources, GROUPS))], shards, seed)
     ends = spark.createDataFrame([(i, x) for i, x in enumerate(quotas.cumsum(axis=0).T.tolist())],
-                                 "source_no int, ends array<long>")
+                                 "group_no int, ends array<long>")
     shard = F.transform("nth", lambda n: F.size(F.filter("ends", lambda end: end <= n)))
-    return chosen.join(ends, "source_no").select("source", "block", "source_size", "target", shard.alias("shards")), len(sums)
+    return chosen.join(ends, "group_no").select("source", "block", "source_size", "target", shard.alias("shards")), n_sources
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), shards: int = SHARDS, seed: int = 17) -> DataFrame:

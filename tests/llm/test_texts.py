@@ -269,9 +269,31 @@ def test_word_piece_counts_of_documents(docs, rows, empty):
     assert wordpiece.count_tokens(empty, PIECES).count() == 0
 
 
-def test_targets_share_the_excess():
-    assert mixing.targets([10, 100, 100], [5, 1, 1]) == [30, 90, 90]
-    assert mixing.targets([0, 10], [1, 1]) == [0, 10]
+def test_targets_share_the_excess(spark):
+    def targets(sizes: list[int], weights: list[float]) -> list[float]:
+        sources = spark.createDataFrame([(size, i) for i, size in enumerate(sizes)], "source_size long, source_no long")
+        return [r["target"] for r in mixing.with_targets(sources, weights).orderBy("source_no").collect()]
+
+    assert targets([10, 100, 100], [5, 1, 1]) == [30, 90, 90]
+    assert targets([0, 10], [1, 1]) == [0, 10]
+    assert targets([0, 0], [1, 1]) == [0, 0]
+    assert targets([1, 4, 100, 1000], [100, 10, 10, 1]) == [3, 12, 300, 790]
+
+
+def test_mix_of_more_sources_than_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUPS", 7)
+    r = random.Random(5)
+    rows = [(i, "w " * r.randint(1, 9), None if i % 50 == 0 else f"host{i % 50}") for i in range(5000)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=8).collect()
+    order = sorted({x[2] for x in rows}, key=lambda s: (s is None, s or ""))
+    size = sum(x["size"] for x in mixed)
+    for i, source in enumerate(order):
+        own = [x for x in mixed if x["source"] == source]
+        weights = sum((1, 2, 3)[k % 3] for k in range(len(order)))
+        assert abs(own[0]["target"] - size * (1, 2, 3)[i % 3] / weights) < 1e-6
+        assert abs(sum(x["taken"] for x in own) - own[0]["target"]) <= 5
+    copies = Counter(shard for x in mixed for shard in x["shards"])
+    assert len(mixed) == 5000 and len(copies) == 8 and max(copies.values()) < 1.3 * min(copies.values())
 
 
 def test_mix_meets_targets(spark, docs, empty):
