@@ -57,6 +57,24 @@ def test_stratified_folds_match_brute_force(spark):
     assert again == {r["id"]: r["fold"] for r in out}
 
 
+def test_error_and_importances_train_one_forest_per_fold_and_one_of_all_rows(spark, monkeypatch):
+    # Built rows: the label follows a, hardly b, and not c.
+    rows = [(i, float(i % 7), float(i % 5), float(i % 3), i % 7 + 0.1 * (i % 5), i // 7 % 3) for i in range(210)]
+    train = spark.createDataFrame(rows, "id long, a double, b double, c double, label double, fold int").coalesce(1)
+    features, regressor = ["a", "b", "c"], model.forest(num_trees=5, max_depth=3)
+    expected = model.price_pipeline(features, regressor).fit(train).stages[-1].featureImportances.toArray()
+    trained, fit = [], model.RandomForestRegressor._fit
+
+    def counted(self, dataset):
+        trained.append(dataset.count())
+        return fit(self, dataset)
+
+    monkeypatch.setattr(model.RandomForestRegressor, "_fit", counted)
+    error, weights = model.error_and_importances(train, features, regressor)
+    assert sorted(trained) == [140, 140, 140, 210]
+    assert math.isfinite(error) and weights == list(expected)
+
+
 def test_correlated_pairs_match_numpy(spark):
     import numpy as np
 
